@@ -48,3 +48,9 @@ def approx_column_cardinality(t: CrashTables, rsd: float = 0.01) -> DataFrame:
 def approx_plate_state_heavy_hitters(t: CrashTables, share: float = 0.01) -> DataFrame:
     """Plate states (NULL included) holding at least 1% of unit rows."""
     return heavy_hitters(t.units, "VEH_LIC_STATE_ID", share)
+
+
+APPROX_PLATE_STATE_HEAVY_HITTERS_SQL = """
+SELECT VEH_LIC_STATE_ID, count(*)::DOUBLE AS approx_count FROM units
+GROUP BY 1 HAVING count(*) >= 0.01 * (SELECT count(*) FROM units)
+"""

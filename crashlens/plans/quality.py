@@ -160,3 +160,17 @@ def quarantine_invalid_driver_zips(t: CrashTables, path: str, fmt: str = "parque
 def column_null_profile(t: CrashTables, tables=schema.TABLES) -> DataFrame:
     """Per column of every table: rows, NULLs and exact sentinel labels."""
     return _union_all([null_profile(t.table(n), n) for n in tables])
+
+
+def _null_profile_sql(table: str) -> str:
+    parts = []
+    for name, dtype in schema.COLUMN_TYPES[table]:
+        sentinel = (f"count(*) FILTER (WHERE {name} IN ('NA', 'UNKNOWN', 'NOT REPORTED'))"
+                    if dtype.typeName() == "string" else "0")
+        parts.append(f"SELECT '{table}' AS table_name, '{name}' AS column_name, count(*)::BIGINT AS rows, "
+                     f"count(*) FILTER (WHERE {name} IS NULL)::BIGINT AS null_count, "
+                     f"({sentinel})::BIGINT AS sentinel_count FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+COLUMN_NULL_PROFILE_SQL = " UNION ALL ".join(_null_profile_sql(t) for t in schema.TABLES)
