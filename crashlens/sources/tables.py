@@ -34,20 +34,33 @@ class CrashTables:
         self._frames: dict[str, DataFrame] = {}
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, fmt: str = "parquet") -> CrashTables:
+    def from_folder(cls, spark: SparkSession, folder: str, fmt: str = "parquet",
+                    declared: bool = True) -> CrashTables:
         folder = folder.rstrip("/")
         paths = {t: f"{folder}/{t}.{fmt}" for t in schema.TABLES}
-        return cls.from_paths(spark, paths, fmt)
+        return cls.from_paths(spark, paths, fmt, declared=declared)
 
     @classmethod
     def from_paths(cls, spark: SparkSession, paths: Mapping[str, str], fmt: str = "parquet",
-                   options: Mapping[str, str] | None = None) -> CrashTables:
+                   options: Mapping[str, str] | None = None, declared: bool = True) -> CrashTables:
+        """Tables stored at ``paths`` in format ``fmt``.
+
+        With ``declared`` (the default) each table is read with its declared
+        schema: no job runs to infer it, and a file whose types differ fails
+        at the scan instead of yielding other types.  Pass ``declared=False``
+        to take the schema from the files.
+        """
         opts = dict(options or {})
 
-        def loader(path: str) -> Callable[[], DataFrame]:
-            return lambda: spark.read.format(fmt).options(**opts).load(path)
+        def loader(table: str, path: str) -> Callable[[], DataFrame]:
+            def load() -> DataFrame:
+                reader = spark.read.format(fmt).options(**opts)
+                if declared and table in schema.COLUMN_TYPES:
+                    reader = reader.schema(schema.struct_type(table))
+                return reader.load(path)
+            return load
 
-        return cls(spark, {t: loader(p) for t, p in paths.items()})
+        return cls(spark, {t: loader(t, p) for t, p in paths.items()})
 
     @classmethod
     def of(cls, **frames: DataFrame) -> CrashTables:
