@@ -72,17 +72,15 @@ def approx_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None,
     """Estimated distinct non-NULL values per column (HyperLogLog++):
     ``column_name, approx_distinct`` (double).
 
-    ``rsd`` is the relative standard deviation of each estimate; the sketches
-    are merged across tasks, so memory is fixed per column whatever the size
-    of the table.
+    ``rsd`` is the relative standard deviation of each estimate.  Columns are
+    unpivoted to ``(column_name, value as text)`` and one sketch is kept per
+    column, merged across tasks, so memory is fixed per column whatever the
+    size of the table (one aggregation row holding every sketch would carry
+    tens of thousands of buffer fields).
     """
     columns = list(columns or df.columns)
-    row = df.agg(*[F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(f"_d{i}")
-                   for i, c in enumerate(columns)])
-    entries = [F.struct(F.lit(c).alias("column_name"),
-                        F.col(f"_d{i}").cast("double").alias("approx_distinct"))
-               for i, c in enumerate(columns)]
-    return _rows_from_struct_array(row, entries)
+    return (_unpivot(df, columns).groupBy("column_name")
+            .agg(F.approx_count_distinct("value", rsd).cast("double").alias("approx_distinct")))
 
 
 def heavy_hitters(df: DataFrame, column: str, share: float = 0.01) -> DataFrame:

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.functions.predicates import licensed
-from crashlens.operators.fanout import pair_count
-from crashlens.operators.ranking import frequency, top_k
+from crashlens.functions.predicates import alcohol_factor, licensed, speeding
+from crashlens.operators.fanout import join_counts, pair_count
+from crashlens.operators.ranking import frequency, keep_top_values, top_k
 from crashlens.plans import reports
 from crashlens.sources.tables import CrashTables, crash_query
 
@@ -127,3 +127,67 @@ SELECT count(DISTINCT CRASH_ID)::BIGINT AS crash_count FROM (
       OR (u.VEH_DMAG_SCL_2_ID > 'DAMAGED 4'
           AND u.VEH_DMAG_SCL_2_ID NOT IN ('NA', 'NO DAMAGE', 'INVALID VALUE'))))
 """
+
+
+@crash_query
+def speeding_top_makes_by_own_unit(t: CrashTables, k: int = 5) -> DataFrame:
+    """Report 10 with each speeding charge tied to its own person and vehicle.
+
+    A charge counts for a make when the charged person (same crash, unit and
+    person number) is licensed and the person's unit (same crash and unit
+    number) has a top-ten colour and a top-25 plate state.  Charges and
+    persons are counted per person, then per unit, before meeting the units.
+    """
+    person_key = ["CRASH_ID", "UNIT_NBR", "PRSN_NBR"]
+    charged = join_counts([(t.charges.where(speeding()), []), (t.persons.where(licensed()), [])],
+                          person_key)
+    per_unit = charged.groupBy("CRASH_ID", "UNIT_NBR").agg(F.sum("_pairs").alias("_charges"))
+    units = keep_top_values(keep_top_values(t.units, "VEH_LIC_STATE_ID", reports.top_plate_states(t)),
+                            "VEH_COLOR_ID", reports.top_colors(t))
+    unit_counts = units.groupBy("CRASH_ID", "UNIT_NBR", "VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("_units"))
+    counts = (per_unit.join(unit_counts, ["CRASH_ID", "UNIT_NBR"])
+                      .groupBy("VEH_MAKE_ID")
+                      .agg(F.sum(F.col("_charges") * F.col("_units")).cast("bigint").alias("count")))
+    return top_k(counts, k, "count", "VEH_MAKE_ID")
+
+
+SPEEDING_TOP_MAKES_BY_OWN_UNIT_SQL = """
+WITH top25 AS (
+  SELECT VEH_LIC_STATE_ID FROM units
+  WHERE NOT coalesce(regexp_matches(VEH_LIC_STATE_ID, '^\\s*[+-]?[0-9]+\\s*$'), false)
+  GROUP BY 1 ORDER BY count(*) DESC, VEH_LIC_STATE_ID ASC NULLS LAST LIMIT 25),
+top10 AS (
+  SELECT VEH_COLOR_ID FROM units WHERE VEH_COLOR_ID <> 'NA'
+  GROUP BY 1 ORDER BY count(*) DESC, VEH_COLOR_ID ASC NULLS LAST LIMIT 10)
+SELECT u.VEH_MAKE_ID, count(*)::BIGINT AS "count"
+FROM charges c
+JOIN primary_person p ON c.CRASH_ID = p.CRASH_ID AND c.UNIT_NBR = p.UNIT_NBR AND c.PRSN_NBR = p.PRSN_NBR
+JOIN units u ON c.CRASH_ID = u.CRASH_ID AND c.UNIT_NBR = u.UNIT_NBR
+WHERE contains(c.CHARGE, 'SPEED')
+  AND p.DRVR_LIC_TYPE_ID IN ('DRIVER LICENSE', 'COMMERCIAL DRIVER LIC.')
+  AND u.VEH_COLOR_ID IN (SELECT VEH_COLOR_ID FROM top10)
+  AND u.VEH_LIC_STATE_ID IN (SELECT VEH_LIC_STATE_ID FROM top25)
+GROUP BY 1 ORDER BY 2 DESC, 1 ASC NULLS LAST LIMIT 5
+"""
+
+
+@crash_query
+def alcohol_crash_zips(t: CrashTables, k: int = 5) -> DataFrame:
+    """Report 8's question as worded: driver ZIPs with the most distinct
+    crashes in which the driver's own unit (same crash and unit number) has
+    an alcohol contributing factor.  NULL ZIPs are left out."""
+    alcohol_units = t.units.where(alcohol_factor()).select("CRASH_ID", "UNIT_NBR")
+    drivers = (t.persons.where(F.col("DRVR_ZIP").isNotNull())
+                .join(alcohol_units, ["CRASH_ID", "UNIT_NBR"], "left_semi"))
+    counts = drivers.groupBy("DRVR_ZIP").agg(F.count_distinct("CRASH_ID").alias("crash_count"))
+    return top_k(counts, k, "crash_count", "DRVR_ZIP")
+
+
+ALCOHOL_CRASH_ZIPS_SQL = """
+SELECT p.DRVR_ZIP, count(DISTINCT p.CRASH_ID)::BIGINT AS crash_count FROM primary_person p
+WHERE p.DRVR_ZIP IS NOT NULL AND EXISTS (
+  SELECT 1 FROM units u WHERE u.CRASH_ID = p.CRASH_ID AND u.UNIT_NBR = p.UNIT_NBR
+    AND (coalesce(contains(u.CONTRIB_FACTR_1_ID, 'ALCOHOL'), false)
+         OR coalesce(contains(u.CONTRIB_FACTR_2_ID, 'ALCOHOL'), false)))
+GROUP BY 1 ORDER BY 2 DESC, 1 ASC NULLS LAST LIMIT 5
+"""
