@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens import schema
+from crashlens.operators.expand import replicate_rows
 from crashlens.operators.profile import duplicate_summary, null_profile
+from crashlens.operators.skew import collapse_copies
 from crashlens.sources.sink import write_report
 from crashlens.sources.tables import CrashTables, crash_query
 
@@ -87,10 +89,16 @@ ORPHAN_CRASH_REFS_SQL = " UNION ALL ".join(
 
 @crash_query
 def person_unit_orphans(t: CrashTables) -> DataFrame:
-    """Person rows whose crash and unit number match no units row."""
+    """Person rows whose crash and unit number match no units row.
+
+    Repeated person keys are collapsed with their number before the
+    anti-join, so a key sent many times shuffles as one row, and expanded
+    again after it.
+    """
     units = t.units.select("CRASH_ID", "UNIT_NBR").distinct()
-    return (t.persons.select("CRASH_ID", "UNIT_NBR", "PRSN_NBR")
-            .join(units, ["CRASH_ID", "UNIT_NBR"], "left_anti"))
+    persons = collapse_copies(t.persons.select("CRASH_ID", "UNIT_NBR", "PRSN_NBR"))
+    orphans = persons.join(units, ["CRASH_ID", "UNIT_NBR"], "left_anti")
+    return replicate_rows(orphans, "_copies")
 
 
 PERSON_UNIT_ORPHANS_SQL = """

@@ -56,9 +56,11 @@ GROUP BY 1 ORDER BY 2 DESC, 1 ASC NULLS LAST LIMIT 5
 def hit_and_run_licensed_by_unit(t: CrashTables) -> DataFrame:
     """Hit-and-run unit rows whose own unit has a licensed person (a unit
     counts once however many of its persons are licensed)."""
-    hnr = t.units.where(F.col("VEH_HNR_FL") == "Y")
-    lic = t.persons.where(licensed()).select("CRASH_ID", "UNIT_NBR")
-    return hnr.join(lic, ["CRASH_ID", "UNIT_NBR"], "left_semi").agg(F.count(F.lit(1)).alias("count"))
+    hnr = (t.units.where(F.col("VEH_HNR_FL") == "Y")
+                  .groupBy("CRASH_ID", "UNIT_NBR").agg(F.count(F.lit(1)).alias("_rows")))
+    lic = t.persons.where(licensed()).select("CRASH_ID", "UNIT_NBR").distinct()
+    return (hnr.join(lic, ["CRASH_ID", "UNIT_NBR"], "left_semi")
+               .agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("count")))
 
 
 HIT_AND_RUN_LICENSED_BY_UNIT_SQL = """

@@ -37,6 +37,7 @@ from crashlens.operators.ranking import (
     top_k,
     top_per_group,
 )
+from crashlens.operators.skew import collapse_copies, salted_join
 from crashlens.sources.tables import CrashTables, crash_query
 
 # Body styles report 7 leaves out; the last label has two spaces before "(".
@@ -55,7 +56,7 @@ def male_multi_fatality(t: CrashTables, gender: str = "MALE", min_deaths: int =
 
     Titled "crashes with more than two males killed", the report never groups
     by crash: it keeps single person rows, repeats included, every column.
-    :func:`crashlens.plans.quality.crashes_over_two_male_deaths` answers the
+    :func:`crashlens.plans.questions.crashes_over_two_male_deaths` answers the
     question per crash.
     """
     p = t.persons
@@ -184,7 +185,7 @@ def non_female_by_state(t: CrashTables) -> DataFrame:
     Titled "accidents with no female involved", it counts rows, not crashes:
     unknown genders count, NULL gender does not, and a crash with a female
     still contributes its other rows.  NULL and ``NA`` states are groups.  See
-    :func:`crashlens.plans.quality.no_female_crash_states` for the crash view.
+    :func:`crashlens.plans.questions.no_female_crash_states` for the crash view.
     """
     kept = t.persons.where(F.col("PRSN_GNDR_ID") != "FEMALE")
     return frequency(kept, "DRVR_LIC_STATE_ID")
@@ -321,23 +322,30 @@ def no_property_damages(t: CrashTables, label: str = "NONE") -> DataFrame:
 
 
 @crash_query
-def insured_severe_no_property(t: CrashTables) -> DataFrame:
+def insured_severe_no_property(t: CrashTables, max_hot: int = 64, min_hot_rows: int = 100_000,
+                               salts: int = 64) -> DataFrame:
     """Report 9: damages-unit pairs of a crash with no damaged property,
     ``PROOF OF LIABILITY INSURANCE`` and a damage scale above 4.
 
     Titled as a count of distinct crashes, the report stores one row per pair,
     so crash ids repeat; crashes without a damages row drop out.  Columns: the
-    crash id, the damages columns, then every other units column.  Damages
-    rows are counted per crash and value, and each unit row is repeated that
-    many times.
+    crash id, the damages columns, then every other units column.
+
+    Damages rows are counted per crash and value, and exact copies of a unit
+    row are collapsed with their number.  The unit rows meet the counts in a
+    join that spreads the heaviest crashes over ``salts`` tasks (see
+    :func:`crashlens.operators.skew.salted_join`), and each row is then
+    repeated as many times as it stands for.
     """
     units = insured_severe_units(t)
     damages = no_property_damages(t)
     dmg_cols = [c for c in damages.columns if c != "CRASH_ID"]
     renamed = {c: (f"DAMAGES_{c}" if c in units.columns else c) for c in dmg_cols}
-    dmg_counts = (damages.groupBy("CRASH_ID", *dmg_cols).agg(F.count(F.lit(1)).alias("_copies"))
-                         .select("CRASH_ID", *[F.col(c).alias(renamed[c]) for c in dmg_cols], "_copies"))
-    pairs = units.join(dmg_counts, "CRASH_ID", "inner")
+    dmg_counts = (damages.groupBy("CRASH_ID", *dmg_cols).agg(F.count(F.lit(1)).alias("_dmg_copies"))
+                         .select("CRASH_ID", *[F.col(c).alias(renamed[c]) for c in dmg_cols], "_dmg_copies"))
+    unit_rows = collapse_copies(units, "_unit_copies")
+    pairs = (salted_join(unit_rows, dmg_counts, "CRASH_ID", max_hot, min_hot_rows, salts)
+             .withColumn("_copies", F.col("_unit_copies") * F.col("_dmg_copies")))
     unit_cols = [c for c in units.columns if c != "CRASH_ID"]
     return (replicate_rows(pairs, "_copies")
             .select("CRASH_ID", *[renamed[c] for c in dmg_cols], *unit_cols))
