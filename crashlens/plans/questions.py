@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.predicates import alcohol_factor, licensed, speeding
 from crashlens.operators.fanout import join_counts, pair_count
-from crashlens.operators.ranking import frequency, keep_top_values, top_k
+from crashlens.operators.ranking import frequency, keep_top_values, top_k, top_per_group
 from crashlens.plans import reports
 from crashlens.sources.tables import CrashTables, crash_query
 
@@ -193,3 +193,29 @@ WHERE p.DRVR_ZIP IS NOT NULL AND EXISTS (
          OR coalesce(contains(u.CONTRIB_FACTR_2_ID, 'ALCOHOL'), false)))
 GROUP BY 1 ORDER BY 2 DESC, 1 ASC NULLS LAST LIMIT 5
 """
+
+
+@crash_query
+def top_ethnicity_by_own_body_style(t: CrashTables) -> DataFrame:
+    """Report 7's question with each person counted for their own unit only
+    (same crash and unit number): per body style, the most frequent
+    ethnicity and its count, with report 7's exclusions."""
+    units = t.units.where(~F.col("VEH_BODY_STYL_ID").isin(list(reports.EXCLUDED_BODY_STYLES)))
+    persons = t.persons.where(~F.col("PRSN_ETHNICITY_ID").isin(list(reports.EXCLUDED_ETHNICITIES)))
+    counts = pair_count([(units, ["VEH_BODY_STYL_ID"]), (persons, ["PRSN_ETHNICITY_ID"])],
+                        ["CRASH_ID", "UNIT_NBR"], ["VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID"])
+    return top_per_group(counts, "VEH_BODY_STYL_ID", "count", "PRSN_ETHNICITY_ID")
+
+
+TOP_ETHNICITY_BY_OWN_BODY_STYLE_SQL = """
+WITH c AS (
+  SELECT u.VEH_BODY_STYL_ID, p.PRSN_ETHNICITY_ID, count(*)::BIGINT AS "count"
+  FROM units u JOIN primary_person p ON u.CRASH_ID = p.CRASH_ID AND u.UNIT_NBR = p.UNIT_NBR
+  WHERE u.VEH_BODY_STYL_ID NOT IN ('NA', 'UNKNOWN', 'NOT REPORTED', 'OTHER  (EXPLAIN IN NARRATIVE)')
+    AND p.PRSN_ETHNICITY_ID NOT IN ('NA', 'UNKNOWN')
+  GROUP BY 1, 2)
+SELECT VEH_BODY_STYL_ID, PRSN_ETHNICITY_ID, "count" FROM (
+  SELECT *, row_number() OVER (PARTITION BY VEH_BODY_STYL_ID
+                               ORDER BY "count" DESC, PRSN_ETHNICITY_ID ASC NULLS LAST) AS r
+  FROM c) WHERE r = 1
+"""

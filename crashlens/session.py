@@ -33,6 +33,18 @@ def build_session(master: str | None = None, app_name: str = "crashlens",
     return builder.getOrCreate()
 
 
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 * 1024 ** 2,
+                           minimum: int = 200) -> int:
+    """A starting shuffle partition count for ``input_bytes`` of input.
+
+    Adaptive execution coalesces partitions that turn out small but cannot
+    split an ordinary oversized one, so start from enough partitions for the
+    largest stage (about ``target_bytes`` each) and let it merge.  Use the
+    result for ``spark.sql.shuffle.partitions``.
+    """
+    return max(minimum, -(-input_bytes // target_bytes))
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and staged tables.
 
