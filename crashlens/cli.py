@@ -1,7 +1,7 @@
 """Command-line entry of the batch job.
 
-    spark-submit crashlens/cli.py config.yaml [--resume]
-    python -m crashlens.cli config.yaml [--resume]
+    spark-submit crashlens/cli.py config.yaml [--resume] [--concurrent N]
+    python -m crashlens.cli config.yaml [--resume] [--concurrent N]
 
 Stores the ten reports configured in ``config.yaml`` (see
 :mod:`crashlens.plans.batch`), then prints the rows stored per report and the
@@ -22,11 +22,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("config", help="YAML file with inputs, output folders and format")
     parser.add_argument("--resume", action="store_true",
                         help="keep report folders a previous run completed")
+    parser.add_argument("--concurrent", type=int, default=1,
+                        help="number of reports to run at the same time")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("crash-reports").getOrCreate()
     config = BatchConfig.from_yaml(args.config)
-    run_reports(spark, config, resume=args.resume).orderBy("report").show()
+    run_reports(spark, config, resume=args.resume, concurrent=args.concurrent).orderBy("report").show()
     for n, answer in headline_answers(spark, config).items():
         print(f"report {n}:")
         answer.show(20, truncate=False)

@@ -45,15 +45,16 @@ def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 * 1024 ** 2
     return max(minimum, -(-input_bytes // target_bytes))
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and staged tables.
+def shared_folder(spark: SparkSession) -> str | None:
+    """The shared folder the cluster names for checkpoints and staged tables
+    (``spark.checkpoint.dir``), or None when the session names none."""
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
 
-    Read from ``spark.checkpoint.dir``; raises when the session has none, since
-    a machine-local folder would not survive the loss of an executor.
-    """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """Like :func:`shared_folder`, but raises when the session names none: a
+    machine-local folder would not survive the loss of an executor."""
+    path = shared_folder(spark)
     if not path:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return path

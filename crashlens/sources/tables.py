@@ -107,7 +107,7 @@ def crash_query(fn: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
     @functools.wraps(fn)
     def run(source, *args, **kwargs) -> DataFrame:
-        if isinstance(source, SparkSession):
+        if not isinstance(source, CrashTables):
             folder, *args = args
             source = CrashTables.from_folder(source, folder)
         return fn(source, *args, **kwargs)
