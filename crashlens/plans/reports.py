@@ -344,7 +344,7 @@ def insured_severe_no_property(t: CrashTables, max_hot: int = 64, min_hot_rows:
     dmg_counts = (damages.groupBy("CRASH_ID", *dmg_cols).agg(F.count(F.lit(1)).alias("_dmg_copies"))
                          .select("CRASH_ID", *[F.col(c).alias(renamed[c]) for c in dmg_cols], "_dmg_copies"))
     unit_rows = collapse_copies(units, "_unit_copies")
-    pairs = (salted_join(unit_rows, dmg_counts, "CRASH_ID", max_hot, min_hot_rows, salts)
+    pairs = (salted_join(unit_rows, dmg_counts, "CRASH_ID", max_hot, min_hot_rows, salts, hot_from=units)
              .withColumn("_copies", F.col("_unit_copies") * F.col("_dmg_copies")))
     unit_cols = [c for c in units.columns if c != "CRASH_ID"]
     return (replicate_rows(pairs, "_copies")
