@@ -70,7 +70,7 @@ REFERRING_TABLES = (schema.PERSONS, schema.CHARGES, schema.DAMAGES,
 def orphan_crash_refs(t: CrashTables) -> DataFrame:
     """Per referring table, crash ids absent from units, with their row count.
 
-    All references are counted in one aggregation, then anti-joined with the
+    All crash ids used are counted in one aggregation, then anti-joined with the
     distinct unit crash ids (already partitioned by crash after their own
     aggregation, so only one side shuffles for the join).
     """

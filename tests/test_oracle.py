@@ -1,4 +1,4 @@
-"""Every analysis that has reference SQL returns exactly the SQL's rows.
+"""Every analysis that has a SQL statement of its result returns exactly its rows.
 
 The SQL is written in the plain-join form (it builds every unit-person pair),
 so it checks the eager-aggregation plans against the definition itself.
