@@ -5,15 +5,22 @@
 
 Stores the ten reports configured in ``config.yaml`` (see
 :mod:`crashlens.plans.batch`), then prints the rows stored per report and the
-headline answers.
+headline answers.  Only the driver imports this package (the analyses run no
+Python on executors), so submitting this file is enough.
 """
 
 from __future__ import annotations
 
 import argparse
+import os
+import sys
 
 from pyspark.sql import SparkSession
 
+if not __package__:
+    # Run as a script (spark-submit crashlens/cli.py): make the package importable.
+    sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+
 from crashlens.plans.batch import BatchConfig, headline_answers, run_reports
 
 
