@@ -15,13 +15,12 @@ import argparse
 import os
 import sys
 
-from pyspark.sql import SparkSession
-
 if not __package__:
     # Run as a script (spark-submit crashlens/cli.py): make the package importable.
     sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 from crashlens.plans.batch import BatchConfig, headline_answers, run_reports
+from crashlens.session import build_session
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -33,7 +32,7 @@ def main(argv: list[str] | None = None) -> None:
                         help="number of reports to run at the same time")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName("crash-reports").getOrCreate()
+    spark = build_session(app_name="crash-reports")
     config = BatchConfig.from_yaml(args.config)
     run_reports(spark, config, resume=args.resume, concurrent=args.concurrent).orderBy("report").show()
     for n, answer in headline_answers(spark, config).items():
