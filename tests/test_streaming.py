@@ -49,3 +49,14 @@ def test_speeding_stream_equals_batch(spark, scratch):
         spark, tables, source, sink, ckpt, os.path.join(scratch, "weights")))
     want = explore.speeding_all_makes(tables)
     assert as_bag(spark.read.parquet(sink).collect()) == as_bag(want.collect())
+
+
+def test_ingest_reads_csv_extract_files(spark, scratch):
+    from crashlens.sources.sink import write_report
+    units = spark.read.parquet(f"{table_folder('sf0.001')}/units.parquet")
+    source, sink, ckpt = (os.path.join(scratch, p) for p in ("src", "sink", "ckpt"))
+    write_report(units, source, "csv")
+    jobs.run_to_end(jobs.ingest_units(spark, source, sink, ckpt, source_format="csv"))
+    got = spark.read.parquet(sink)
+    assert got.dtypes == units.dtypes
+    assert as_bag(got.collect()) == as_bag(units.collect())
