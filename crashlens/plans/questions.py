@@ -177,9 +177,12 @@ GROUP BY 1 ORDER BY 2 DESC, 1 ASC NULLS LAST LIMIT 5
 def alcohol_crash_zips(t: CrashTables, k: int = 5) -> DataFrame:
     """Report 8's question as worded: driver ZIPs with the most distinct
     crashes in which the driver's own unit (same crash and unit number) has
-    an alcohol contributing factor.  NULL ZIPs are left out."""
-    alcohol_units = t.units.where(alcohol_factor()).select("CRASH_ID", "UNIT_NBR")
+    an alcohol contributing factor.  NULL ZIPs are left out.  Both sides are
+    reduced to distinct keys before the semi-join, so repeated rows shuffle
+    once."""
+    alcohol_units = t.units.where(alcohol_factor()).select("CRASH_ID", "UNIT_NBR").distinct()
     drivers = (t.persons.where(F.col("DRVR_ZIP").isNotNull())
+                .select("CRASH_ID", "UNIT_NBR", "DRVR_ZIP").distinct()
                 .join(alcohol_units, ["CRASH_ID", "UNIT_NBR"], "left_semi"))
     counts = drivers.groupBy("DRVR_ZIP").agg(F.count_distinct("CRASH_ID").alias("crash_count"))
     return top_k(counts, k, "crash_count", "DRVR_ZIP")
