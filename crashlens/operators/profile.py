@@ -68,7 +68,7 @@ def null_profile(df: DataFrame, table_name: str, sentinels: Sequence[str] = SENT
 
 
 def approx_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None,
-                           rsd: float = 0.01) -> DataFrame:
+                           rsd: float = 0.01, exact_below: int = 10_000) -> DataFrame:
     """Estimated distinct non-NULL values per column (HyperLogLog++):
     ``column_name, approx_distinct`` (double).
 
@@ -77,10 +77,24 @@ def approx_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None,
     column, merged across tasks, so memory is fixed per column whatever the
     size of the table (one aggregation row holding every sketch would carry
     tens of thousands of buffer fields).
+
+    A sketch can be off by one value when two values share a register, which
+    is a large relative error for a column of a few values.  Columns estimated
+    below ``exact_below`` are therefore counted exactly as well: the list of
+    such columns is at most one row per column, and only their values, at most
+    ``exact_below`` distinct per column and task, reach the shuffle.
     """
     columns = list(columns or df.columns)
-    return (_unpivot(df, columns).groupBy("column_name")
-            .agg(F.approx_count_distinct("value", rsd).cast("double").alias("approx_distinct")))
+    values = _unpivot(df, columns)
+    estimates = values.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("_approx"))
+    small = F.broadcast(estimates.where(F.col("_approx") < exact_below).select("column_name"))
+    exact = (values.where(F.col("value").isNotNull())
+                   .join(small, "column_name", "left_semi")
+                   .distinct()
+                   .groupBy("column_name").agg(F.count(F.lit(1)).alias("_exact")))
+    return (estimates.join(exact, "column_name", "left")
+                     .select("column_name",
+                             F.coalesce(F.col("_exact"), F.col("_approx")).cast("double").alias("approx_distinct")))
 
 
 def heavy_hitters(df: DataFrame, column: str, share: float = 0.01) -> DataFrame:
