@@ -15,7 +15,8 @@ micro-batch, and a batch interrupted before its commit is replayed.
   as charges arrive, against fixed person and unit tables.
 
 ``trigger="available"`` processes what is in the folder and stops (a
-scheduled run); ``trigger="continuous"`` keeps polling every ``interval``.
+scheduled run); ``trigger="interval"`` keeps running and starts a micro-batch
+every ``interval``.
 """
 
 from __future__ import annotations
@@ -47,8 +48,10 @@ def read_stream(spark: SparkSession, source_dir: str, table: str, source_format:
 def _start(writer, trigger: str, interval: str, path: str | None = None) -> StreamingQuery:
     if trigger == "available":
         writer = writer.trigger(availableNow=True)
-    else:
+    elif trigger == "interval":
         writer = writer.trigger(processingTime=interval)
+    else:
+        raise ValueError(f"trigger must be 'available' or 'interval', not {trigger!r}")
     return writer.start(path) if path else writer.start()
 
 
