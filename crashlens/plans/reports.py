@@ -1,7 +1,7 @@
 """The ten standard crash reports and their headline answers.
 
-Each report reproduces what the long-standing report code computes, which in
-several cases is not what its title promises; the docstrings say where.
+Each report keeps its established definition, which in several cases is not
+what its title promises; the docstrings say where.
 Reports 3, 4, 7, 8, 9 and 10 are defined over inner joins on ``CRASH_ID``
 alone, so they count every unit-person (or charge-person-unit) pair of a
 crash, whether or not the person belongs to the unit.  Those joins are
