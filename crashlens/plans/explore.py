@@ -63,7 +63,7 @@ CASUALTIES_BY_MAKE_SQL = reports.CASUALTY_TOTALS_SQL
 @crash_query
 def casualty_makes_6_to_15(t: CrashTables) -> DataFrame:
     """Makes at positions 6 to 15 of the casualty ranking (the top 15 minus
-    the top 5, as the exploration computed it)."""
+    the top 5)."""
     return rank_slice(reports.casualty_totals(t), 6, 15, "TOT_CASUALTIES_CNT_AGG", "VEH_MAKE_ID")
 
 
@@ -277,8 +277,8 @@ def secondary_damage_count(t: CrashTables) -> DataFrame:
     """Unit-damages pairs of a crash where a damage scale is rated, scale 2
     compares above ``DAMAGED 4`` and the damages row records no property.
 
-    As explored, a sentinel in scale 2 passes whenever scale 1 is rated, and
-    insurance is not tested.
+    By this definition a sentinel in scale 2 passes whenever scale 1 is
+    rated, and insurance is not tested.
     """
     units = t.units.where((rated(1) | rated(2)) & (F.col("VEH_DMAG_SCL_2_ID") > "DAMAGED 4"))
     damages = reports.no_property_damages(t)
