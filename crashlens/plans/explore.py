@@ -350,7 +350,7 @@ PARKED_FLAG_PRESENT_SQL = """
 SELECT VEH_PARKED_FL FROM units WHERE VEH_PARKED_FL IS NOT NULL
 """
 
-# Columns whose value domains the exploration inspected.
+# Columns whose value domains are profiled: the codes the reports match on.
 PROFILED_UNIT_COLUMNS = ("VEH_COLOR_ID", "VEH_BODY_STYL_ID", "CONTRIB_FACTR_P1_ID", "VEH_DMAG_SCL_2_ID")
 PROFILED_PERSON_COLUMNS = ("DRVR_ZIP",)
 
