@@ -1,8 +1,9 @@
 """Exploratory analyses behind the reports.
 
 Variants of the reports (whole rankings instead of cut-offs, other rank
-windows, looser matching) and the lookups used while building them.  They
-share their building blocks with :mod:`crashlens.plans.reports`.
+windows, looser matching), the lookups the reports depend on, and value
+listings of the codes they match.  They share their building blocks with
+:mod:`crashlens.plans.reports`.
 """
 
 from __future__ import annotations
