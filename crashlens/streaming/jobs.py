@@ -9,8 +9,10 @@ micro-batch, and a batch interrupted before its commit is replayed.
   file sink records committed files in its own log, so readers of the table
   never see a file twice or a file of an unfinished batch.
 * :func:`running_make_counts` keeps the number of unit rows per make in the
-  state store and republishes the whole (small) table of counts after every
-  batch; a replayed batch rewrites the same table.
+  state store and publishes the whole (small) table of counts after every
+  batch into a folder of its own, ``batch=<id>``; a replayed batch rewrites
+  its own folder, and :func:`read_counts` reads the newest one, so a reader
+  never sees a table half written.
 * :func:`speeding_makes_stream` maintains report 10's triple counts per make
   as charges arrive, against fixed person and unit tables.
 
@@ -67,11 +69,18 @@ def ingest_units(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint
 
 def _publish(sink_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.repartition(1).write.mode("overwrite").parquet(sink_dir)
+        batch.repartition(1).write.mode("overwrite").parquet(f"{sink_dir.rstrip('/')}/batch={batch_id:012d}")
 
     return write
 
 
+def read_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """The newest table of counts published to ``sink_dir``."""
+    published = spark.read.parquet(sink_dir)
+    newest = published.agg(F.max("batch")).scalar()
+    return published.where(F.col("batch") == newest).drop("batch")
+
+
 def running_make_counts(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
                         source_format: str = "parquet", trigger: str = "available",
                         interval: str = "1 minute",
@@ -79,7 +88,8 @@ def running_make_counts(spark: SparkSession, source_dir: str, sink_dir: str, che
     """Keep ``VEH_MAKE_ID, count`` over units arriving in ``source_dir``.
 
     Counts live in the state store (one row per make, NULL a make of its own)
-    and the full table is republished to ``sink_dir`` after each batch.
+    and the full table is published under ``sink_dir`` after each batch; read
+    it with :func:`read_counts`.
     """
     stream = read_stream(spark, source_dir, schema.UNITS, source_format, max_files_per_trigger)
     counts = stream.groupBy("VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("count"))
@@ -111,7 +121,8 @@ def speeding_makes_stream(spark: SparkSession, t: CrashTables, source_dir: str,
     The per-crash weights of the fixed tables are computed once and stored in
     ``weights_dir`` (a folder under the shared checkpoint folder), so each
     micro-batch joins its charges with a stored table instead of recomputing
-    the fixed side.  Counts are summed in the state store, one row per make.
+    the fixed side.  Counts are summed in the state store, one row per make,
+    and published like those of :func:`running_make_counts`.
     """
     speeding_weights(t).write.mode("overwrite").parquet(weights_dir)
     weights = spark.read.parquet(weights_dir)

@@ -38,7 +38,7 @@ def test_running_make_counts_after_restart(spark, scratch):
     source, sink, ckpt = (os.path.join(scratch, p) for p in ("src", "sink", "ckpt"))
     _run_twice(drops, source, lambda: jobs.running_make_counts(spark, source, sink, ckpt, max_files_per_trigger=1))
     want = explore.make_frequency(spark, table_folder("sf0.001"))
-    assert as_bag(spark.read.parquet(sink).collect()) == as_bag(want.collect())
+    assert as_bag(jobs.read_counts(spark, sink).collect()) == as_bag(want.collect())
 
 
 def test_speeding_stream_equals_batch(spark, scratch):
@@ -48,7 +48,7 @@ def test_speeding_stream_equals_batch(spark, scratch):
     _run_twice(drops, source, lambda: jobs.speeding_makes_stream(
         spark, tables, source, sink, ckpt, os.path.join(scratch, "weights")))
     want = explore.speeding_all_makes(tables)
-    assert as_bag(spark.read.parquet(sink).collect()) == as_bag(want.collect())
+    assert as_bag(jobs.read_counts(spark, sink).collect()) == as_bag(want.collect())
 
 
 def test_ingest_reads_csv_extract_files(spark, scratch):
