@@ -102,11 +102,11 @@ def heavy_hitters(df: DataFrame, column: str, share: float = 0.01) -> DataFrame:
     rows: ``column, approx_count`` (double).
 
     At most ``1 / share`` values qualify.  Counts are exact: a grouped count
-    with partial aggregation, compared with the row count as a scalar
-    subquery.
+    with partial aggregation.  The row count is the sum of those counts, taken
+    as a scalar subquery over the small aggregate, so the table is read once.
     """
-    total = df.agg(F.count(F.lit(1))).scalar()
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).scalar()
     return (counts.where(F.col("_n") >= F.lit(share) * total)
                   .select(column, F.col("_n").cast("double").alias("approx_count")))
 
