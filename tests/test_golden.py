@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from crashlens.plans import explore, questions, reports
+from crashlens.sources.tables import CrashTables
 from tests.conftest import as_bag
 from tests.rows import tables
 
@@ -98,8 +99,7 @@ def test_ties_at_the_cut_take_the_smallest_keys(spark):
     got = [tuple(r) for r in reports.fatal_no_airbag_makes(t).collect()]
     assert sorted(got) == [("A", 1), ("B", 1), ("C", 1), ("D", 1), ("G", 2)]
     for parts in (1, 3, 7):
-        t2 = tables(spark, units=units, primary_person=persons)
-        t2._frames["units"] = t2.units.repartition(parts)
+        t2 = CrashTables.of(units=t.units.repartition(parts), primary_person=t.persons)
         assert sorted(tuple(r) for r in reports.fatal_no_airbag_makes(t2).collect()) == sorted(got)
 
 
