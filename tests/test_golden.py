@@ -10,10 +10,6 @@ from crashlens.sources.tables import CrashTables
 from tests.conftest import as_bag
 from tests.rows import tables
 
-U = "units"
-P = "primary_person"
-
-
 @pytest.fixture
 def crash_pairs(spark):
     """Crash 1: two units and three persons (two killed, airbag not deployed).
