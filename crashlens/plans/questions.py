@@ -222,3 +222,46 @@ SELECT VEH_BODY_STYL_ID, PRSN_ETHNICITY_ID, "count" FROM (
                                ORDER BY "count" DESC, PRSN_ETHNICITY_ID ASC NULLS LAST) AS r
   FROM c) WHERE r = 1
 """
+
+
+@crash_query
+def licence_label_profile(t: CrashTables) -> DataFrame:
+    """Per licence endorsement and restriction label: how many units (crash
+    and unit number) hold it, and how many of those units are a hit and run
+    or have a speeding charge.
+
+    ``kind`` is ``endorsement`` or ``restriction``; NULL labels are a group.
+    Each side is reduced to distinct unit keys before the joins, so repeated
+    rows do not multiply a unit.
+    """
+    unit_key = ["CRASH_ID", "UNIT_NBR"]
+    labels = (t.endorsements.select(F.lit("endorsement").alias("kind"),
+                                    F.col("DRVR_LIC_ENDORS_ID").alias("label"), *unit_key)
+              .unionByName(t.restrictions.select(F.lit("restriction").alias("kind"),
+                                                 F.col("DRVR_LIC_RESTRIC_ID").alias("label"), *unit_key))
+              .distinct())
+    hit_and_run = (t.units.where(F.col("VEH_HNR_FL") == "Y").select(*unit_key).distinct()
+                   .withColumn("_hnr", F.lit(1)))
+    speeding_units = (t.charges.where(speeding()).select(*unit_key).distinct()
+                      .withColumn("_speeding", F.lit(1)))
+    flagged = (labels.join(hit_and_run, unit_key, "left").join(speeding_units, unit_key, "left"))
+    return (flagged.groupBy("kind", "label")
+                   .agg(F.count(F.lit(1)).alias("units"),
+                        F.count("_hnr").alias("hit_and_run_units"),
+                        F.count("_speeding").alias("speeding_units")))
+
+
+LICENCE_LABEL_PROFILE_SQL = """
+WITH labels AS (
+  SELECT DISTINCT 'endorsement' AS kind, DRVR_LIC_ENDORS_ID AS label, CRASH_ID, UNIT_NBR FROM endorsements
+  UNION
+  SELECT DISTINCT 'restriction', DRVR_LIC_RESTRIC_ID, CRASH_ID, UNIT_NBR FROM restrictions),
+hnr AS (SELECT DISTINCT CRASH_ID, UNIT_NBR FROM units WHERE VEH_HNR_FL = 'Y'),
+spd AS (SELECT DISTINCT CRASH_ID, UNIT_NBR FROM charges WHERE contains(CHARGE, 'SPEED'))
+SELECT l.kind, l.label, count(*)::BIGINT AS units,
+       count(h.CRASH_ID)::BIGINT AS hit_and_run_units, count(s.CRASH_ID)::BIGINT AS speeding_units
+FROM labels l
+LEFT JOIN hnr h ON l.CRASH_ID = h.CRASH_ID AND l.UNIT_NBR = h.UNIT_NBR
+LEFT JOIN spd s ON l.CRASH_ID = s.CRASH_ID AND l.UNIT_NBR = s.UNIT_NBR
+GROUP BY l.kind, l.label
+"""
