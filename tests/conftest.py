@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from crashlens import schema
+from crashlens.session import shared_folder
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 
@@ -39,7 +40,8 @@ def spark(scratch_root) -> SparkSession:
                .config("spark.sql.adaptive.enabled", "true")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setCheckpointDir(os.path.join(scratch_root, "checkpoints"))
+    if not shared_folder(session):
+        session.sparkContext.setCheckpointDir(os.path.join(scratch_root, "checkpoints"))
     yield session
     session.stop()
 

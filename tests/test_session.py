@@ -13,8 +13,9 @@ def test_partitions_follow_input_size():
 
 
 def test_shared_folder_comes_from_the_session(spark):
-    assert shared_folder(spark) == spark.sparkContext.getCheckpointDir()
-    assert checkpoint_dir(spark) == shared_folder(spark)
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert shared_folder(spark) == named
+    assert checkpoint_dir(spark) == named
 
 
 def test_recommended_settings_keep_the_ui_off_and_adaptive_on():
