@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from crashlens.operators.expand import replicate_rows
 from crashlens.operators.fanout import pair_count
+from crashlens.operators.skew import salted_join
 
 # Crash ids skew towards crash 1; keys include NULL.
 crash = st.one_of(st.just(1), st.integers(min_value=2, max_value=6))
@@ -38,3 +39,16 @@ def test_replicate_rows_matches_python_bag(spark, rows, chunk):
     for v, n in rows:
         want[v] += n
     assert got == +want
+
+
+@settings(max_examples=10, deadline=None)
+@given(rows=st.lists(st.tuples(crash, st.text(alphabet="ab", max_size=2)), max_size=30),
+       per_key=st.lists(st.tuples(crash, st.integers(min_value=0, max_value=3)), max_size=8),
+       rows_per_salt=st.integers(min_value=1, max_value=5))
+def test_salted_join_matches_python_join(spark, rows, per_key, rows_per_salt):
+    left = spark.createDataFrame(rows, "CRASH_ID long, v string")
+    right = spark.createDataFrame(per_key, "CRASH_ID long, w long")
+    got = Counter(tuple(r) for r in salted_join(left, right, "CRASH_ID", max_hot=2, min_hot_rows=2,
+                                                rows_per_salt=rows_per_salt, max_salts=4).collect())
+    want = Counter((c1, v, w) for c1, v in rows for c2, w in per_key if c1 == c2)
+    assert got == want
