@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from crashlens.plans import explore
 from crashlens.sources.tables import CrashTables
 from crashlens.streaming import jobs
@@ -60,3 +62,17 @@ def test_ingest_reads_csv_extract_files(spark, scratch):
     got = spark.read.parquet(sink)
     assert got.dtypes == units.dtypes
     assert as_bag(got.collect()) == as_bag(units.collect())
+
+
+def test_interval_trigger_runs_until_stopped(spark, scratch):
+    units = spark.read.parquet(f"{table_folder('sf0.001')}/units.parquet")
+    source, sink, ckpt = (os.path.join(scratch, p) for p in ("src", "sink", "ckpt"))
+    units.repartition(2).write.parquet(source)
+    query = jobs.ingest_units(spark, source, sink, ckpt, trigger="interval", interval="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert as_bag(spark.read.parquet(sink).collect()) == as_bag(units.collect())
+    with pytest.raises(ValueError, match="trigger must be"):
+        jobs.ingest_units(spark, source, sink, ckpt, trigger="sometimes")
