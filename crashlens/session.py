@@ -7,6 +7,8 @@ as it is, and these settings belong in its configuration.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings the plans rely on: adaptive execution re-plans joins with measured
@@ -52,9 +54,13 @@ def shared_folder(spark: SparkSession) -> str | None:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Like :func:`shared_folder`, but raises when the session names none: a
+    """Like :func:`shared_folder`, but a session that names no folder gets one
+    when it runs on this machine alone, and raises on a cluster: a
     machine-local folder would not survive the loss of an executor."""
     path = shared_folder(spark)
-    if not path:
+    if path:
+        return path
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return path
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="crashlens-"))
+    return spark.sparkContext.getCheckpointDir()
