@@ -36,7 +36,9 @@ IDENTITY_TERMS: tuple[tuple[str, ...], ...] = (
 )
 
 
-PREFIX_BYTES = (5, 7)
+PREFIX_BYTES = (5, 7, 9)
+BUCKETS = 1 << 22
+LEAST_SURPRISE = 5.0
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -90,21 +92,33 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_r
     identity = [_hash_words(kind) for kind in identity_terms]
     sets = [np.frombuffer(r["words"], np.uint64) for r in rows]
     y = np.array([r["label"] > 0 for r in rows], float)
-    text_of = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    base = np.clip(y.mean() if len(y) else 0.5, 1e-6, 1 - 1e-6)
+
+    def surprise(n: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+        """How far the share of toxic texts lies from chance, in deviations."""
+        return np.abs(toxic - n * base) / np.sqrt(n * base * (1 - base) + 1)
+
+    # Most features are rare: counts per bucket of hashes rule them out cheaply.
+    buckets = [(s & np.uint64(BUCKETS - 1)).astype(np.int64) for s in identity]
+    counts = np.zeros((2, BUCKETS))
+    for s, toxic in zip(sets, y):
+        np.add.at(counts, (slice(None), (s & np.uint64(BUCKETS - 1)).astype(np.int64)), np.array([[1.0], [toxic]]))
+    likely = surprise(*counts) >= LEAST_SURPRISE
+    likely[np.concatenate(buckets)] = True
+    sets = [s[likely[(s & np.uint64(BUCKETS - 1)).astype(np.int64)]] for s in sets]
+
+    # The features whose share of toxic texts differs from the others' the most.
     found, word_of = np.unique(np.concatenate([*sets, *identity]), return_inverse=True)
+    text_of = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     word_of = word_of[:len(text_of)]
-    if not len(rows):
-        return ToxicityModel(found, np.zeros(len(found)), 0.0)
-
-    # Words whose share of toxic texts differs from the others' by chance least.
-    n, toxic = np.bincount(word_of, minlength=len(found)), np.bincount(word_of, y[text_of], len(found))
-    base = np.clip(y.mean(), 1e-6, 1 - 1e-6)
-    surprise = np.abs(toxic - n * base) / np.sqrt(n * base * (1 - base) + 1)
+    strength = surprise(np.bincount(word_of, minlength=len(found)), np.bincount(word_of, y[text_of], len(found)))
     keep = np.zeros(len(found), bool)
-    keep[np.argsort(-surprise, kind="stable")[:max_words]] = True
-    keep &= surprise >= 5
+    keep[np.argsort(-strength, kind="stable")[:max_words]] = True
+    keep &= strength >= LEAST_SURPRISE
     keep[np.searchsorted(found, np.concatenate(identity))] = True
     words, new_id = found[keep], np.cumsum(keep) - 1
+    if not len(rows):
+        return ToxicityModel(words, np.zeros(len(words)), 0.0)
     used = keep[word_of]
     r, c = text_of[used], new_id[word_of[used]]
 
