@@ -116,9 +116,11 @@ def link_texts(docs: DataFrame, width: int = 5, doc_id: str = "doc_id", text: st
 
     shingles = staged(chosen.mapInArrow(collect, "set long, shingles binary").dropDuplicates(["set"]), "shingles")
 
-    links = staged(_lead_links(members, shingles), "text-links")
+    leads = staged(members.where("set <> lead").groupBy("set", "lead").count().groupBy("set")
+                   .agg(F.max_by("lead", F.struct("count", "lead")).alias("tested")), "leads")
+    links = staged(_lead_links(leads, shingles), "text-links")
     classes = components(links)
-    rest = _leaf_links(members, shingles, classes)
+    rest = _leaf_links(members, leads, shingles, classes)
     classes = components(links.union(rest))
     grouped = signed.select("record", "set", "n").join(classes, F.col("set") == F.col("node"), "left").select(
         "record", "set", "n", F.coalesce("component", "set").alias("class"))
@@ -129,12 +131,10 @@ def link_texts(docs: DataFrame, width: int = 5, doc_id: str = "doc_id", text: st
                         component_id=F.coalesce("smallest", f"record.{doc_id}"))
 
 
-def _lead_links(members: DataFrame, shingles: DataFrame) -> DataFrame:
+def _lead_links(leads: DataFrame, shingles: DataFrame) -> DataFrame:
     """Links of each set with the first set of the keys it shares most often:
     a large group of near copies becomes a few stars, in time linear in its size."""
-    leads = (members.where("set <> lead").groupBy("set", "lead").count()
-             .groupBy("set").agg(F.max_by("lead", F.struct("count", "lead")).alias("lead")))
-    pairs = (leads.join(shingles, "set").withColumnRenamed("shingles", "mine")
+    pairs = (leads.withColumnRenamed("tested", "lead").join(shingles, "set").withColumnRenamed("shingles", "mine")
              .join(shingles.withColumnsRenamed({"set": "lead", "shingles": "theirs"}), "lead"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,14 +146,17 @@ def _lead_links(members: DataFrame, shingles: DataFrame) -> DataFrame:
     return pairs.select(F.col("set").alias("a"), F.col("lead").alias("b"), "mine", "theirs").mapInArrow(verify, "a long, b long")
 
 
-def _leaf_links(members: DataFrame, shingles: DataFrame, classes: DataFrame) -> DataFrame:
-    """Links between sets that share a key but are not yet in one class."""
-    placed = members.join(classes, F.col("set") == F.col("node"), "left").select(
-        "key", "set", F.coalesce("component", "set").alias("class"))
+def _leaf_links(members: DataFrame, leads: DataFrame, shingles: DataFrame, classes: DataFrame) -> DataFrame:
+    """Links between sets that share a key but are not yet in one class.  Two
+    sets alone on their key have been compared already."""
+    placed = (members.join(classes, F.col("set") == F.col("node"), "left").join(leads, "set", "left")
+              .select("key", "set", F.coalesce("component", "set").alias("class"),
+                      ((F.col("set") != F.col("lead")) & ~F.col("lead").eqNullSafe(F.col("tested"))).alias("open")))
     # Keys with the same members ask the same question: one of them is enough.
     mixed = (placed.groupBy("key").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high"),
-                                       F.sum(F.xxhash64("set") % F.lit(1 << 40)).alias("sum"))
-             .where("low < high").groupBy("n", "low", "high", "sum").agg(F.min("key").alias("key")).select("key"))
+                                       F.sum(F.xxhash64("set") % F.lit(1 << 40)).alias("sum"),
+                                       F.bool_or("open").alias("untested"))
+             .where("low < high and (n > 2 or untested)").groupBy("n", "low", "high", "sum").agg(F.min("key").alias("key")).select("key"))
     rows = placed.join(mixed, "key").join(shingles, "set")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
