@@ -9,10 +9,10 @@ together when the same bound, taken on their boxes, allows a link.
 
 For long texts of unrelated content the points are all about equally far
 apart, so one tree over a corpus would compare nearly every leaf with every
-other.  Trees are therefore built per key: sets get 56 keys, each from the
+other.  Trees are therefore built per key: sets get 48 keys, each from the
 minima of four hash functions over the shingles, and two sets at the lowest
-similarity share one except once in a billion.  Every pair found is verified
-on the shingles themselves.
+similarity share one except once in 80 million times.  Every pair found is
+verified on 32-bit hashes of the shingles themselves.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from crashlens.llm.staging import staged, with_results
 from crashlens.llm.texts import mix, shingle_hashes, slices, word_hashes
 
 GROUPS = 64
-KEYS, MINIMA = 56, 4
+KEYS, MINIMA = 48, 4
 LEAF_ROWS, LEAF_BYTES = 256, 4 << 20
 SIMILAR = (3, 4)  # least intersection over union, as a fraction
 _FACTORS = mix(np.arange(1, KEYS * MINIMA + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
@@ -62,6 +62,11 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mix(both[:1] + both[1:] * np.uint64(3)).view(np.int64)[0]) or 1
 
 
+def _short(shingles: np.ndarray) -> np.ndarray:
+    """The upper halves of sorted hashes: half the size to send, still sorted."""
+    return (shingles >> np.uint64(32)).astype(np.uint32)
+
+
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
     """Whether two sets of hashes, sorted, reach the similarity."""
     small, large = sorted((a, b), key=len)
@@ -112,7 +117,7 @@ def link_texts(docs: DataFrame, width: int = 5, doc_id: str = "doc_id", text: st
                 found = [(i, s) for i, s in zip(part.column("set").to_pylist(), _shingle_sets(part.column("text"), width))
                          if _set_id(s) == i]
                 yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in found], pa.int64()),
-                                                  pa.array([s.tobytes() for _, s in found], pa.binary())], ["set", "shingles"])
+                                                  pa.array([_short(s).tobytes() for _, s in found], pa.binary())], ["set", "shingles"])
 
     shingles = staged(chosen.mapInArrow(collect, "set long, shingles binary").dropDuplicates(["set"]), "shingles")
 
@@ -139,7 +144,7 @@ def _lead_links(leads: DataFrame, shingles: DataFrame) -> DataFrame:
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            good = [similar(np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64))
+            good = [similar(np.frombuffer(a.as_py(), np.uint32), np.frombuffer(b.as_py(), np.uint32))
                     for a, b in zip(batch.column("mine"), batch.column("theirs"))]
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
@@ -169,8 +174,8 @@ def _leaf_links(members: DataFrame, leads: DataFrame, shingles: DataFrame, class
                 while stop < len(keys) and keys[stop] == keys[start] and stop - start < LEAF_ROWS and size < LEAF_BYTES:
                     size += len(data[stop])
                     stop += 1
-                values = [np.frombuffer(d, np.uint64) for d in data[start:stop]]
-                box = np.max([np.bincount((v >> np.uint64(58)).astype(int), minlength=GROUPS) for v in values], axis=0)
+                values = [np.frombuffer(d, np.uint32) for d in data[start:stop]]
+                box = np.max([np.bincount(v >> np.uint32(26), minlength=GROUPS) for v in values], axis=0)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys[start:start + 1]), pa.array(sets[start:start + 1]), pa.array([min(map(len, values))]),
                      pa.array([box.tolist()]), pa.array([sets[start:stop].tobytes()]), pa.array([group[start:stop].tobytes()]),
@@ -184,26 +189,35 @@ def _leaf_links(members: DataFrame, leads: DataFrame, shingles: DataFrame, class
                                       "shingles array<binary>"), "leaves")
     a, b = (leaves.select("key", *(F.col(c).alias(f"{c}_{s}") for c in ("leaf", "least", "box"))) for s in "ab")
     most = F.aggregate(F.zip_with("box_a", "box_b", lambda x, y: F.least(x, y)), F.lit(0).cast("long"), lambda s, x: s + x)
-    pairs = (a.join(b, "key").where("leaf_a <= leaf_b")
+    pairs = (a.join(b, "key").where("leaf_a < leaf_b")
              .where(most * sum(SIMILAR) >= (F.col("least_a") + F.col("least_b")) * SIMILAR[0]).select("key", "leaf_a", "leaf_b"))
+    content = ("sets", "classes", "shingles")
     for s in "ab":
-        content = leaves.select("key", *(F.col(c).alias(f"{c}_{s}") for c in ("leaf", "sets", "classes", "shingles")))
-        pairs = pairs.join(content, ["key", f"leaf_{s}"])
+        pairs = pairs.join(leaves.select("key", *(F.col(c).alias(f"{c}_{s}") for c in ("leaf", *content))), ["key", f"leaf_{s}"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                sets, group = (np.concatenate([np.frombuffer(row[f"{c}_{s}"], np.int64) for s in "ab"]) for c in ("sets", "classes"))
-                values = [np.frombuffer(v, np.uint64) for s in "ab" for v in row[f"shingles_{s}"]]
-                points = np.array([np.bincount((v >> np.uint64(58)).astype(int), minlength=GROUPS) for v in values], np.int32)
-                sizes, links, group = points.sum(axis=1), [], group.copy()
-                for i in range(len(row["shingles_a"])):
-                    most = np.minimum(points[i], points).sum(axis=1)
-                    for j in np.flatnonzero((most * sum(SIMILAR) >= (sizes + sizes[i]) * SIMILAR[0]) & (group != group[i])):
-                        if group[i] != group[j] and similar(values[i], values[j]):
-                            links.append((sets[i], sets[j]))
-                            group[group == group[j]] = group[i]
+            sides = [s for s in ("", "_a", "_b") if f"sets{s}" in batch.schema.names]
+            for i in range(batch.num_rows):
+                sets, classes, values = ([batch.column(f"{c}{s}")[i].as_py() for s in sides] for c in content)
+                links = _compare(np.frombuffer(b"".join(sets), np.int64), np.frombuffer(b"".join(classes), np.int64),
+                                 [np.frombuffer(v, np.uint32) for side in values for v in side], len(values[0]))
                 if links:
                     yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links)], ["a", "b"])
 
-    return pairs.mapInArrow(compare, "a long, b long")
+    return (leaves.select(*content).mapInArrow(compare, "a long, b long")
+            .union(pairs.mapInArrow(compare, "a long, b long")))
+
+
+def _compare(sets: np.ndarray, classes: np.ndarray, values: list[np.ndarray], first: int) -> list[tuple[int, int]]:
+    """Links that join the classes of the sets: each of the ``first`` sets is
+    compared with all those that the sums of smaller counts leave possible."""
+    points = np.array([np.bincount(v >> np.uint32(26), minlength=GROUPS) for v in values], np.int32)
+    sizes, classes, links = points.sum(axis=1), classes.copy(), []
+    for i in range(first):
+        most = np.minimum(points[i], points).sum(axis=1)
+        for j in np.flatnonzero((most * sum(SIMILAR) >= (sizes + sizes[i]) * SIMILAR[0]) & (classes != classes[i])):
+            if classes[i] != classes[j] and similar(values[i], values[j]):
+                links.append((int(sets[i]), int(sets[j])))
+                classes[classes == classes[j]] = classes[i]
+    return links
