@@ -107,9 +107,10 @@ def link_texts(docs: DataFrame, width: int = 5, doc_id: str = "doc_id", text: st
     members = staged(keys.join(shared.select("key", "lead"), "key"), "members")
 
     # The sets that share a key with another, each from one of its documents.
+    # Their number grows with the corpus, so this join is always a merge join.
     wanted = staged(members.select("set").distinct().join(sets.select("set", "doc"), "set"), "candidates")
     chosen = (docs.select(docs[doc_id].alias("id"), docs[text].alias("text"))
-              .join(wanted, F.col("id").eqNullSafe(F.col("doc"))).select("set", "text"))
+              .join(wanted.hint("merge"), F.col("id").eqNullSafe(F.col("doc"))).select("set", "text"))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
