@@ -40,7 +40,7 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) ->
     """Of each group of near-duplicate documents the one with the smallest id."""
     linked = link_texts(docs.select("doc_id", "text"))
     others = staged(linked.where("doc_id <> component_id").select(F.col("doc_id").alias("copy")).distinct(), "copies")
-    return docs.join(others, docs["doc_id"] == others["copy"], "left_anti")
+    return docs.join(others.hint("merge"), docs["doc_id"] == others["copy"], "left_anti")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
