@@ -49,8 +49,9 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.tile(text, 1 + len(parts)), np.concatenate([whole, *parts])
 
 
-def _hash_words(words: Sequence[str]) -> np.ndarray:
-    return word_hashes(pa.array([" ".join(words)]), letter_table())[0]
+def _term_features(terms: Sequence[str]) -> np.ndarray:
+    """One row per term, each a single word: its own hash and its beginnings'."""
+    return _features(pa.array(list(terms)))[1].reshape(-1, len(terms)).T
 
 
 @dataclass(frozen=True)
@@ -89,7 +90,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_r
 
     rows = (labelled_sample(docs, labels, label, max_rows, doc_id, text)
             .mapInArrow(features, "words binary, label int").collect())
-    identity = [_hash_words(kind) for kind in identity_terms]
+    identity = [_term_features(kind) for kind in identity_terms]
     sets = [np.frombuffer(r["words"], np.uint64) for r in rows]
     y = np.array([r["label"] > 0 for r in rows], float)
     base = np.clip(y.mean() if len(y) else 0.5, 1e-6, 1 - 1e-6)
@@ -99,23 +100,23 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_r
         return np.abs(toxic - n * base) / np.sqrt(n * base * (1 - base) + 1)
 
     # Most features are rare: counts per bucket of hashes rule them out cheaply.
-    buckets = [(s & np.uint64(BUCKETS - 1)).astype(np.int64) for s in identity]
+    identity_hashes = np.concatenate([kind.ravel() for kind in identity] or [np.zeros(0, np.uint64)])
     counts = np.zeros((2, BUCKETS))
     for s, toxic in zip(sets, y):
         np.add.at(counts, (slice(None), (s & np.uint64(BUCKETS - 1)).astype(np.int64)), np.array([[1.0], [toxic]]))
     likely = surprise(*counts) >= LEAST_SURPRISE
-    likely[np.concatenate(buckets)] = True
+    likely[(identity_hashes & np.uint64(BUCKETS - 1)).astype(np.int64)] = True
     sets = [s[likely[(s & np.uint64(BUCKETS - 1)).astype(np.int64)]] for s in sets]
 
     # The features whose share of toxic texts differs from the others' the most.
-    found, word_of = np.unique(np.concatenate([*sets, *identity]), return_inverse=True)
+    found, word_of = np.unique(np.concatenate([*sets, identity_hashes]), return_inverse=True)
     text_of = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     word_of = word_of[:len(text_of)]
     strength = surprise(np.bincount(word_of, minlength=len(found)), np.bincount(word_of, y[text_of], len(found)))
     keep = np.zeros(len(found), bool)
     keep[np.argsort(-strength, kind="stable")[:max_words]] = True
     keep &= strength >= LEAST_SURPRISE
-    keep[np.searchsorted(found, np.concatenate(identity))] = True
+    keep[np.searchsorted(found, identity_hashes)] = True
     words, new_id = found[keep], np.cumsum(keep) - 1
     if not len(rows):
         return ToxicityModel(words, np.zeros(len(words)), 0.0)
@@ -127,14 +128,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_r
     for kind in identity:
         ids = np.searchsorted(words, kind)
         for k, term in enumerate(ids):
-            count = int((c == term).sum())
+            count = int((c == term[0]).sum())
             swaps += [(term, other, count / max(1, len(ids) - 1)) for j, other in enumerate(ids) if j != k and count]
-    a, b, times = (np.array(x) for x in zip(*swaps)) if swaps else (np.zeros(0, int),) * 3
+    a, b, times = (np.array(x) for x in zip(*swaps)) if swaps else (np.zeros((0, 1), int), np.zeros((0, 1), int), np.zeros(0))
 
     def gradient(p: np.ndarray) -> np.ndarray:
         error = (sigmoid(p[-1] + np.bincount(r, p[c], len(y))) - y) / len(y)
         g = np.append(np.bincount(c, error[r], len(words)) + 1e-5 * p[:-1], error.sum())
-        change = 2 * fairness * times * (p[a] - p[b]) / len(y)
+        change = (2 * fairness * times * (p[a].sum(axis=1) - p[b].sum(axis=1)) / len(y))[:, None]
         np.add.at(g, a, change)
         np.add.at(g, b, -change)
         return g
