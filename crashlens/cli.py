@@ -37,7 +37,11 @@ def main(argv: list[str] | None = None) -> None:
     run_reports(spark, config, resume=args.resume, concurrent=args.concurrent).orderBy("report").show()
     for n, answer in headline_answers(spark, config).items():
         print(f"report {n}:")
-        answer.show(20, truncate=False)
+        rows = answer.count()
+        if n == 9:
+            print(f"{rows} crash ids, stored in {config.outputs[n]}")
+        else:
+            answer.show(max(rows, 1), truncate=False)
 
 
 if __name__ == "__main__":

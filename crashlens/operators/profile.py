@@ -54,47 +54,34 @@ def null_profile(df: DataFrame, table_name: str, sentinels: Sequence[str] = SENT
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(df.schema.fields):
         c = F.col(f"`{f.name}`")
-        aggs.append(F.count_if(c.isNull()).alias(f"_n{i}"))
+        aggs.append(F.count(c).alias(f"_n{i}"))
         if isinstance(f.dataType, T.StringType):
             aggs.append(F.count_if(c.isin(list(sentinels))).alias(f"_s{i}"))
         else:
             aggs.append(F.lit(0).cast("bigint").alias(f"_s{i}"))
     row = df.agg(*aggs)
     entries = [F.struct(F.lit(table_name).alias("table_name"), F.lit(f.name).alias("column_name"),
-                        F.col("_rows").alias("rows"), F.col(f"_n{i}").alias("null_count"),
+                        F.col("_rows").alias("rows"), (F.col("_rows") - F.col(f"_n{i}")).alias("null_count"),
                         F.col(f"_s{i}").alias("sentinel_count"))
                for i, f in enumerate(df.schema.fields)]
     return _rows_from_struct_array(row, entries)
 
 
-def approx_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None,
-                           rsd: float = 0.01, exact_below: int = 10_000) -> DataFrame:
-    """Estimated distinct non-NULL values per column (HyperLogLog++):
-    ``column_name, approx_distinct`` (double).
+def approx_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None, log_size: int = 16) -> DataFrame:
+    """Estimated distinct non-NULL values per column: ``column_name, approx_distinct`` (double).
 
-    ``rsd`` is the relative standard deviation of each estimate.  Columns are
-    unpivoted to ``(column_name, value as text)`` and one sketch is kept per
-    column, merged across tasks, so memory is fixed per column whatever the
-    size of the table (one aggregation row holding every sketch would carry
-    tens of thousands of buffer fields).
-
-    A sketch can be off by one value when two values share a register, which
-    is a large relative error for a column of a few values.  Columns estimated
-    below ``exact_below`` are therefore counted exactly as well: the list of
-    such columns is at most one row per column, and only their values, at most
-    ``exact_below`` distinct per column and task, reach the shuffle.
+    One pass keeps one HyperLogLog sketch of ``2 ** log_size`` registers per
+    column, merged across tasks, so memory is fixed whatever the size of the
+    table; columns of a few thousand values come out exact.  Values are compared as text, behind a
+    fixed letter so that the empty string is a value too.
     """
     columns = list(columns or df.columns)
-    values = _unpivot(df, columns)
-    estimates = values.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("_approx"))
-    small = F.broadcast(estimates.where(F.col("_approx") < exact_below).select("column_name"))
-    exact = (values.where(F.col("value").isNotNull())
-                   .join(small, "column_name", "left_semi")
-                   .distinct()
-                   .groupBy("column_name").agg(F.count(F.lit(1)).alias("_exact")))
-    return (estimates.join(exact, "column_name", "left")
-                     .select("column_name",
-                             F.coalesce(F.col("_exact"), F.col("_approx")).cast("double").alias("approx_distinct")))
+    marked = [F.concat(F.lit("v"), F.col(f"`{c}`").cast("string")) for c in columns]
+    row = df.agg(*(F.hll_sketch_agg(v, F.lit(log_size)).alias(f"_s{i}") for i, v in enumerate(marked)))
+    return _rows_from_struct_array(row, [
+        F.struct(F.lit(c).alias("column_name"),
+                 F.coalesce(F.hll_sketch_estimate(f"_s{i}"), F.lit(0)).cast("double").alias("approx_distinct"))
+        for i, c in enumerate(columns)])
 
 
 def heavy_hitters(df: DataFrame, column: str, share: float = 0.01) -> DataFrame:

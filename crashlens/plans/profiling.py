@@ -39,9 +39,9 @@ COLUMN_VALUE_COUNTS_SQL = " UNION ALL ".join(
 
 
 @crash_query
-def approx_column_cardinality(t: CrashTables, rsd: float = 0.01) -> DataFrame:
+def approx_column_cardinality(t: CrashTables) -> DataFrame:
     """Estimated distinct non-NULL values of every units column."""
-    return approx_distinct_counts(t.units, None, rsd)
+    return approx_distinct_counts(t.units)
 
 
 @crash_query

@@ -17,7 +17,7 @@ from crashlens import schema
 from crashlens.operators.expand import replicate_rows
 from crashlens.operators.profile import duplicate_summary, null_profile
 from crashlens.operators.skew import collapse_copies
-from crashlens.sources.sink import write_report
+from crashlens.sources.sink import read_report, write_report
 from crashlens.sources.tables import CrashTables, crash_query
 
 
@@ -44,10 +44,12 @@ def amended_unit_records(t: CrashTables) -> DataFrame:
     """Units (crash and unit number) stored in two or more distinct versions.
 
     ``versions`` counts distinct rows of the unit, ``rows`` all of its rows.
-    Exact copies are collapsed first, with partial aggregation, so a row sent
-    many times costs one row per task in the shuffle.
+    Only units with two or more rows can qualify, so whole rows are compared
+    among those alone.
     """
-    u = t.units
+    repeated = (t.units.groupBy("CRASH_ID", "UNIT_NBR").agg(F.count(F.lit(1)).alias("_n"))
+                .where("_n > 1"))
+    u = t.units.join(repeated, ["CRASH_ID", "UNIT_NBR"], "left_semi")
     versions = u.groupBy(*[F.col(f"`{c}`") for c in u.columns]).agg(F.count(F.lit(1)).alias("_m"))
     return (versions.groupBy("CRASH_ID", "UNIT_NBR")
                     .agg(F.count(F.lit(1)).alias("versions"), F.sum("_m").cast("bigint").alias("rows"))
@@ -140,7 +142,7 @@ LEFT JOIN c USING (CRASH_ID) LEFT JOIN d USING (CRASH_ID)
 """
 
 # A valid driver ZIP: exactly five ASCII digits.
-_ZIP5 = r"^[0-9]{5}$"
+_ZIP5 = r"\A[0-9]{5}\z"
 
 
 @crash_query
@@ -161,7 +163,7 @@ def quarantine_invalid_driver_zips(t: CrashTables, path: str, fmt: str = "parque
     """Write :func:`invalid_driver_zips` to a quarantine folder, in parallel,
     and return the rows as read back.  The person table is not changed."""
     write_report(invalid_driver_zips(t), path, fmt, single_file=False)
-    return t.spark.read.format(fmt).load(path)
+    return read_report(t.spark, path, fmt)
 
 
 @crash_query

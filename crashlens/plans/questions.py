@@ -8,7 +8,7 @@ every unit of the crash, distinct crashes rather than pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.predicates import alcohol_factor, licensed, speeding
@@ -265,3 +265,79 @@ LEFT JOIN hnr h ON l.CRASH_ID = h.CRASH_ID AND l.UNIT_NBR = h.UNIT_NBR
 LEFT JOIN spd s ON l.CRASH_ID = s.CRASH_ID AND l.UNIT_NBR = s.UNIT_NBR
 GROUP BY l.kind, l.label
 """
+
+
+@crash_query
+def two_wheelers_booked(t: CrashTables) -> DataFrame:
+    """Motorcycles with a charge filed against their own unit: distinct units
+    and unit rows.  A unit counts once however many charges it has."""
+    booked = t.charges.select("CRASH_ID", "UNIT_NBR").distinct()
+    bikes = (t.units.where(F.col("VEH_BODY_STYL_ID").contains("MOTORCYCLE"))
+                    .groupBy("CRASH_ID", "UNIT_NBR").agg(F.count(F.lit(1)).alias("_rows")))
+    return (bikes.join(booked, ["CRASH_ID", "UNIT_NBR"], "left_semi")
+                 .agg(F.count(F.lit(1)).alias("two_wheelers"),
+                      F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("unit_rows")))
+
+
+TWO_WHEELERS_BOOKED_SQL = """
+SELECT count(DISTINCT (CRASH_ID, UNIT_NBR))::BIGINT AS two_wheelers, count(*)::BIGINT AS unit_rows FROM units u
+WHERE contains(VEH_BODY_STYL_ID, 'MOTORCYCLE') AND EXISTS (
+  SELECT 1 FROM charges c WHERE c.CRASH_ID = u.CRASH_ID AND c.UNIT_NBR = u.UNIT_NBR)
+"""
+
+
+@crash_query
+def male_death_crash_count(t: CrashTables) -> DataFrame:
+    """The number of crashes in which a ``MALE`` person was killed."""
+    killed = t.persons.where((F.col("PRSN_GNDR_ID") == "MALE") & (F.col("DEATH_CNT") > 0))
+    return killed.select("CRASH_ID").distinct().agg(F.count(F.lit(1)).alias("crash_count"))
+
+
+MALE_DEATH_CRASH_COUNT_SQL = """
+SELECT count(DISTINCT CRASH_ID)::BIGINT AS crash_count FROM primary_person
+WHERE PRSN_GNDR_ID = 'MALE' AND DEATH_CNT > 0
+"""
+
+
+@crash_query
+def driver_death_no_airbag_car_makes(t: CrashTables, k: int = 5) -> DataFrame:
+    """Top makes of passenger cars whose own driver was killed with the airbag
+    not deployed; each car (crash and unit number) counts once per make."""
+    unit = ["CRASH_ID", "UNIT_NBR"]
+    cars = (t.units.where((F.col("VEH_MAKE_ID") != "NA") & F.col("VEH_BODY_STYL_ID").contains("PASSENGER CAR"))
+                   .select(*unit, "VEH_MAKE_ID").distinct())
+    killed = t.persons.where((F.col("PRSN_TYPE_ID") == "DRIVER") & (F.col("PRSN_INJRY_SEV_ID") == "KILLED")
+                             & (F.col("PRSN_AIRBAG_ID") == "NOT DEPLOYED")).select(*unit)
+    return top_k(frequency(cars.join(killed, unit, "left_semi"), "VEH_MAKE_ID"), k, "count", "VEH_MAKE_ID")
+
+
+DRIVER_DEATH_NO_AIRBAG_CAR_MAKES_SQL = """
+SELECT VEH_MAKE_ID, count(DISTINCT (CRASH_ID, UNIT_NBR))::BIGINT AS "count" FROM units u
+WHERE VEH_MAKE_ID <> 'NA' AND contains(VEH_BODY_STYL_ID, 'PASSENGER CAR') AND EXISTS (
+  SELECT 1 FROM primary_person p WHERE p.CRASH_ID = u.CRASH_ID AND p.UNIT_NBR = u.UNIT_NBR
+    AND p.PRSN_TYPE_ID = 'DRIVER' AND p.PRSN_INJRY_SEV_ID = 'KILLED' AND p.PRSN_AIRBAG_ID = 'NOT DEPLOYED')
+GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 5
+"""
+
+# The crash that collects units the source could not link to a real one.
+CATCH_ALL_CRASH = 9999999
+
+
+@crash_query
+def unit_casualty_ranking_by_crash(t: CrashTables) -> DataFrame:
+    """Makes ranked by injuries plus deaths in real crashes; those of the
+    catch-all crash are summed apart and don't count for the rank."""
+    casualties = F.col("TOT_INJRY_CNT") + F.col("DEATH_CNT")
+    caught = F.col("CRASH_ID") == CATCH_ALL_CRASH
+    sums = (t.units.where(F.col("VEH_MAKE_ID") != "NA").groupBy("VEH_MAKE_ID")
+                   .agg(F.sum(F.when(~caught, casualties)).alias("casualties"),
+                        F.sum(F.when(caught, casualties)).alias("catch_all_casualties")))
+    return sums.withColumn("rank", F.rank().over(Window.orderBy(F.col("casualties").desc_nulls_last())))
+
+
+UNIT_CASUALTY_RANKING_BY_CRASH_SQL = """
+SELECT *, rank() OVER (ORDER BY casualties DESC NULLS LAST)::INT AS rank FROM (
+  SELECT VEH_MAKE_ID, sum(TOT_INJRY_CNT + DEATH_CNT) FILTER (WHERE CRASH_ID <> 9999999)::BIGINT AS casualties,
+         sum(TOT_INJRY_CNT + DEATH_CNT) FILTER (WHERE CRASH_ID = 9999999)::BIGINT AS catch_all_casualties
+  FROM units WHERE VEH_MAKE_ID <> 'NA' GROUP BY 1)
+"""

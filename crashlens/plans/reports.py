@@ -322,8 +322,7 @@ def no_property_damages(t: CrashTables, label: str = "NONE") -> DataFrame:
 
 
 @crash_query
-def insured_severe_no_property(t: CrashTables, max_hot: int = 64, min_hot_rows: int = 100_000,
-                               rows_per_salt: int = 1_000_000) -> DataFrame:
+def insured_severe_no_property(t: CrashTables, rows_per_salt: int = 1_000_000) -> DataFrame:
     """Report 9: damages-unit pairs of a crash with no damaged property,
     ``PROOF OF LIABILITY INSURANCE`` and a damage scale above 4.
 
@@ -333,7 +332,7 @@ def insured_severe_no_property(t: CrashTables, max_hot: int = 64, min_hot_rows:
 
     Damages rows are counted per crash and value, and exact copies of a unit
     row are collapsed with their number.  The unit rows meet the counts in a
-    join that spreads each of the heaviest crashes over tasks of about
+    join that spreads each heavy crash over tasks of about
     ``rows_per_salt`` rows (see
     :func:`crashlens.operators.skew.salted_join`), and each row is then
     repeated as many times as it stands for.
@@ -345,8 +344,7 @@ def insured_severe_no_property(t: CrashTables, max_hot: int = 64, min_hot_rows:
     dmg_counts = (damages.groupBy("CRASH_ID", *dmg_cols).agg(F.count(F.lit(1)).alias("_dmg_copies"))
                          .select("CRASH_ID", *[F.col(c).alias(renamed[c]) for c in dmg_cols], "_dmg_copies"))
     unit_rows = collapse_copies(units, "_unit_copies")
-    pairs = (salted_join(unit_rows, dmg_counts, "CRASH_ID", max_hot, min_hot_rows, rows_per_salt,
-                         hot_from=units)
+    pairs = (salted_join(unit_rows, dmg_counts, "CRASH_ID", rows_per_salt, hot_from=units)
              .withColumn("_copies", F.col("_unit_copies") * F.col("_dmg_copies")))
     unit_cols = [c for c in units.columns if c != "CRASH_ID"]
     return (replicate_rows(pairs, "_copies")

@@ -48,7 +48,6 @@ def test_replicate_rows_matches_python_bag(spark, rows, chunk):
 def test_salted_join_matches_python_join(spark, rows, per_key, rows_per_salt):
     left = spark.createDataFrame(rows, "CRASH_ID long, v string")
     right = spark.createDataFrame(per_key, "CRASH_ID long, w long")
-    got = Counter(tuple(r) for r in salted_join(left, right, "CRASH_ID", max_hot=2, min_hot_rows=2,
-                                                rows_per_salt=rows_per_salt, max_salts=4).collect())
+    got = Counter(tuple(r) for r in salted_join(left, right, "CRASH_ID", rows_per_salt=rows_per_salt).collect())
     want = Counter((c1, v, w) for c1, v in rows for c2, w in per_key if c1 == c2)
     assert got == want
