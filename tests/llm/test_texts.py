@@ -167,3 +167,12 @@ def test_grades_come_in_order(spark):
     mean = [sum(r["expected_grade"] for r in graded if r["doc_id"] % 4 == k) / 50 for k in range(4)]
     assert mean == sorted(mean) and mean[3] - mean[0] > 2
     assert grade_documents(frame(spark, ODD), fit_quality(docs, labels.limit(0))).count() == len(ODD)
+
+
+def test_a_long_text_is_compared_with_all_its_partners(spark):
+    passages = [words(60, 700 + i) for i in range(12)]
+    long = " ".join(" ".join(words(30, 800 + i) + p) for i, p in enumerate(passages))
+    texts = [" ".join(p + words(5 * i, 900 + i)) for i, p in enumerate(passages)] + [long, long]
+    got = repeated_passages(frame(spark, texts)).collect()
+    assert {r["doc_id"] for r in got} == set(range(14))
+    assert all(r["first_word"] == 0 and abs(r["last_word"] - 59) < 20 for r in got if r["doc_id"] < 12)
