@@ -126,8 +126,8 @@ def link_texts(docs: DataFrame, width: int = 5, doc_id: str = "doc_id", text: st
                    .agg(F.max_by("lead", F.struct("count", "lead")).alias("tested")), "leads")
     links = staged(_lead_links(leads, shingles), "text-links")
     classes = components(links)
-    rest = _leaf_links(members, leads, shingles, classes)
-    classes = components(links.union(rest))
+    # The classes found so far are stars, which settle in fewer rounds than their links would.
+    classes = components(_leaf_links(members, leads, shingles, classes).union(classes))
     grouped = signed.select("record", "set", "n").join(classes, F.col("set") == F.col("node"), "left").select(
         "record", "set", "n", F.coalesce("component", "set").alias("class"))
     smallest = (grouped.where("class <> 0").groupBy("class").agg(F.min(f"record.{doc_id}").alias("smallest"))
