@@ -8,15 +8,17 @@ changing any table.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens import schema
 from crashlens.operators.expand import replicate_rows
 from crashlens.operators.profile import duplicate_summary, null_profile
 from crashlens.operators.skew import collapse_copies
+from crashlens.session import checkpoint_dir
 from crashlens.sources.sink import read_report, write_report
 from crashlens.sources.tables import CrashTables, crash_query
 
@@ -49,7 +51,9 @@ def amended_unit_records(t: CrashTables) -> DataFrame:
     """
     repeated = (t.units.groupBy("CRASH_ID", "UNIT_NBR").agg(F.count(F.lit(1)).alias("_n"))
                 .where("_n > 1"))
-    u = t.units.join(repeated, ["CRASH_ID", "UNIT_NBR"], "left_semi")
+    repeated = repeated.withColumnsRenamed({"CRASH_ID": "_crash", "UNIT_NBR": "_unit"})
+    u = t.units.join(repeated, F.col("CRASH_ID").eqNullSafe(F.col("_crash"))
+                     & F.col("UNIT_NBR").eqNullSafe(F.col("_unit")), "left_semi")
     versions = u.groupBy(*[F.col(f"`{c}`") for c in u.columns]).agg(F.count(F.lit(1)).alias("_m"))
     return (versions.groupBy("CRASH_ID", "UNIT_NBR")
                     .agg(F.count(F.lit(1)).alias("versions"), F.sum("_m").cast("bigint").alias("rows"))
@@ -166,6 +170,16 @@ def quarantine_invalid_driver_zips(t: CrashTables, path: str, fmt: str = "parque
     return read_report(t.spark, path, fmt)
 
 
+def driver_zip_quarantine(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Set aside the person rows of ``folder`` with a malformed driver ZIP.
+
+    They are stored in ``path``, by default a new folder below the shared
+    checkpoint folder, and returned as stored.
+    """
+    path = path or f"{checkpoint_dir(spark).rstrip('/')}/driver-zip-quarantine-{uuid.uuid4().hex}"
+    return quarantine_invalid_driver_zips(CrashTables.from_folder(spark, folder), path)
+
+
 @crash_query
 def column_null_profile(t: CrashTables, tables=schema.TABLES) -> DataFrame:
     """Per column of every table: rows, NULLs and exact sentinel labels."""

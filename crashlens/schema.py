@@ -118,8 +118,8 @@ def require_columns(df: DataFrame, table: str, columns: Iterable[str]) -> DataFr
 
     Only the schema is inspected, so no Spark job runs.
     """
-    present = set(df.columns)
+    present = {c.lower() for c in df.columns}
     for c in columns:
-        if c not in present:
+        if c.lower() not in present:
             raise MissingColumnError(table, c)
     return df

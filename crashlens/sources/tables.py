@@ -46,9 +46,11 @@ class CrashTables:
         """Tables stored at ``paths`` in format ``fmt``.
 
         With ``declared`` (the default) each table is read with its declared
-        schema: no job runs to infer it, and a file whose types differ fails
-        at the scan instead of yielding other types.  Pass ``declared=False``
-        to take the schema from the files.
+        schema, and a file whose types differ fails at the scan instead of
+        yielding other types.  Spark would fill a column that the files lack
+        with NULL; a glance at their footer raises
+        :class:`crashlens.schema.MissingColumnError` instead.  Pass
+        ``declared=False`` to take the schema from the files.
         """
         opts = dict(options or {})
 
@@ -56,7 +58,10 @@ class CrashTables:
             def load() -> DataFrame:
                 reader = spark.read.format(fmt).options(**opts)
                 if declared and table in schema.COLUMN_TYPES:
-                    reader = reader.schema(schema.struct_type(table))
+                    wanted = schema.struct_type(table)
+                    if fmt in ("parquet", "orc"):
+                        schema.require_columns(reader.load(path), table, wanted.names)
+                    reader = reader.schema(wanted)
                 return reader.load(path)
             return load
 
@@ -77,6 +82,10 @@ class CrashTables:
     def names(self) -> list[str]:
         return list(self._loaders)
 
+    def opened(self) -> list[str]:
+        """The tables asked for so far."""
+        return list(self._frames)
+
     @property
     def units(self) -> DataFrame:
         return self.table(schema.UNITS)

@@ -33,6 +33,7 @@ from crashlens.operators.fanout import join_counts
 from crashlens.operators.ranking import keep_top_values
 from crashlens.plans.reports import top_colors, top_plate_states
 from crashlens.sources.csv import READ_OPTIONS
+from crashlens.sources.sink import is_complete, newest_complete
 from crashlens.sources.tables import CrashTables
 
 
@@ -76,9 +77,7 @@ def _publish(sink_dir: str):
 
 def read_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
     """The newest table of counts published to ``sink_dir``."""
-    published = spark.read.parquet(sink_dir)
-    newest = published.agg(F.max("batch")).scalar()
-    return published.where(F.col("batch") == newest).drop("batch")
+    return spark.read.parquet(newest_complete(spark, f"{sink_dir.rstrip('/')}/batch=*"))
 
 
 def running_make_counts(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
@@ -121,10 +120,12 @@ def speeding_makes_stream(spark: SparkSession, t: CrashTables, source_dir: str,
     The per-crash weights of the fixed tables are computed once and stored in
     ``weights_dir`` (a folder under the shared checkpoint folder), so each
     micro-batch joins its charges with a stored table instead of recomputing
-    the fixed side.  Counts are summed in the state store, one row per make,
+    the fixed side.  A restart goes on with the stored weights, so all charges
+    of one stream are weighed alike.  Counts are summed in the state store, one row per make,
     and published like those of :func:`running_make_counts`.
     """
-    speeding_weights(t).write.mode("overwrite").parquet(weights_dir)
+    if not is_complete(spark, weights_dir):
+        speeding_weights(t).write.mode("overwrite").parquet(weights_dir)
     weights = spark.read.parquet(weights_dir)
     charges = read_stream(spark, source_dir, schema.CHARGES, source_format, max_files_per_trigger)
     counts = (charges.where(speeding()).select("CRASH_ID")

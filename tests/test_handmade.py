@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from crashlens.plans import explore, reports
+from crashlens.plans import explore, quality, questions, reports
 from tests.conftest import as_bag
 from tests.rows import tables
 
@@ -119,3 +119,35 @@ def test_substring_insurance_admits_expired(extract):
 
 def test_scale_two_sentinels_pass_when_scale_one_rated(extract):
     assert explore.secondary_damage_count(extract).collect()[0]["count"] == 4
+
+
+@pytest.mark.parametrize("query, expected", [
+    (explore.top_state_female, [("Ohio",)]),
+    (explore.unit_casualties, [(2, 3, 5), (3, 1, 4), (2, 1, 3), (9, 0, 9), (3, 0, 3), (1, 0, 1), (None, 7, None)]),
+    (explore.casualty_makes_5_to_15, [("BMW", 1), ("FIAT", None)]),
+    (explore.casualty_makes_6_to_15, [("FIAT", None)]),
+    (explore.top_10_colors, [("WHI",), ("BLK",), ("RED",)]),
+    (explore.speeding_charge_texts, [("UNSAFE SPEED",), ("SPEEDING",)]),
+    (explore.valid_license_types, [("DRIVER LICENSE",), ("COMMERCIAL DRIVER LIC.",)]),
+    (explore.alcohol_second_factor, [("UNDER INFLUENCE - ALCOHOL",)]),
+    (explore.crash_ethnicity_pairs, [(1, "WHITE"), (1, "ASIAN"), (2, "BLACK"), (3, "WHITE"), (4, "UNKNOWN")]),
+    (explore.table_row_counts, [("primary_person", 5), ("damages", 5), ("endorsements", 0)]),
+    (quality.crash_fanout, [(1, 2, 2, 3, 2, 4), (2, 1, 1, 1, 1, 1), (3, 1, 1, 1, 1, 1), (4, 2, 1, 1, 1, 2),
+                            (5, 1, 0, 0, 0, 0)]),
+    (quality.person_unit_orphans, [(2, 1, 3), (3, 1, 4), (4, 1, 5)]),
+    (questions.crashes_over_two_male_deaths, [(1, 3)]),
+    (questions.female_crash_top_state, [("Ohio", 1)]),
+], ids=lambda p: getattr(p, "__name__", ""))
+def test_expected_rows(extract, query, expected):
+    assert as_bag(query(extract).collect()) == as_bag(expected)
+
+
+def test_parked_flags_keep_repeats_and_odd_values(spark):
+    t = tables(spark, units=[{"VEH_PARKED_FL": f} for f in ("Y", "Y", "N", "", None)])
+    assert as_bag(explore.parked_flag_present(t).collect()) == [("",), ("N",), ("Y",), ("Y",)]
+
+
+def test_amended_units_include_those_without_a_number(spark):
+    rows = [(1, 1, "FORD"), (1, 1, "FORD"), (1, 1, "KIA"), (1, 2, "KIA"), (1, 2, "KIA"), (2, None, "KIA"), (2, None, None)]
+    t = tables(spark, units=[{"CRASH_ID": c, "UNIT_NBR": n, "VEH_MAKE_ID": m} for c, n, m in rows])
+    assert as_bag(quality.amended_unit_records(t).collect()) == [(1, 1, 2, 3), (2, None, 2, 2)]

@@ -53,6 +53,28 @@ def test_speeding_stream_equals_batch(spark, scratch):
     assert as_bag(jobs.read_counts(spark, sink).collect()) == as_bag(want.collect())
 
 
+def test_restart_keeps_the_stored_weights(spark, scratch):
+    _, drops = _drops(spark, "charges")
+    tables = CrashTables.from_folder(spark, table_folder("sf0.001"))
+    source, sink, ckpt, weights = (os.path.join(scratch, p) for p in ("src", "sink", "ckpt", "weights"))
+    files = []
+
+    def start():
+        query = jobs.speeding_makes_stream(spark, tables, source, sink, ckpt, weights)
+        files.append(sorted(os.listdir(weights)))
+        return query
+
+    _run_twice(drops, source, start)
+    assert files[0] == files[1] == files[2]
+
+
+def test_counts_come_from_the_newest_finished_table(spark, scratch):
+    for batch, make in enumerate(("OLD", "NEW", "TORN")):
+        spark.createDataFrame([(make, 1)], "VEH_MAKE_ID string, count long").write.parquet(f"{scratch}/batch={batch:012d}")
+    os.remove(f"{scratch}/batch={2:012d}/_SUCCESS")
+    assert [tuple(r) for r in jobs.read_counts(spark, scratch).collect()] == [("NEW", 1)]
+
+
 def test_ingest_reads_csv_extract_files(spark, scratch):
     from crashlens.sources.sink import write_report
     units = spark.read.parquet(f"{table_folder('sf0.001')}/units.parquet")
