@@ -137,6 +137,9 @@ def test_scale_two_sentinels_pass_when_scale_one_rated(extract):
     (quality.person_unit_orphans, [(2, 1, 3), (3, 1, 4), (4, 1, 5)]),
     (questions.crashes_over_two_male_deaths, [(1, 3)]),
     (questions.female_crash_top_state, [("Ohio", 1)]),
+    (questions.speeding_top_makes_by_own_unit, [("FORD", 2)]),
+    (questions.alcohol_crash_zips, [("01234", 1), ("78701", 1)]),
+    (questions.top_ethnicity_by_own_body_style, [("PICKUP", "ASIAN", 1)]),
 ], ids=lambda p: getattr(p, "__name__", ""))
 def test_expected_rows(extract, query, expected):
     assert as_bag(query(extract).collect()) == as_bag(expected)
