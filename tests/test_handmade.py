@@ -128,6 +128,8 @@ def test_scale_two_sentinels_pass_when_scale_one_rated(extract):
     (explore.casualty_makes_6_to_15, [("FIAT", None)]),
     (explore.top_10_colors, [("WHI",), ("BLK",), ("RED",)]),
     (explore.speeding_charge_texts, [("UNSAFE SPEED",), ("SPEEDING",)]),
+    (explore.speeding_breakdown, [("WHI", "TX", "FORD", 4), ("BLK", "TX", "HONDA", 4), ("WHI", "98", "KIA", 1),
+                                  ("RED", "NA", "NA", 1), ("NA", "TX", "AUDI", 1), ("WHI", None, "BMW", 1)]),
     (explore.valid_license_types, [("DRIVER LICENSE",), ("COMMERCIAL DRIVER LIC.",)]),
     (explore.alcohol_second_factor, [("UNDER INFLUENCE - ALCOHOL",)]),
     (explore.crash_ethnicity_pairs, [(1, "WHITE"), (1, "ASIAN"), (2, "BLACK"), (3, "WHITE"), (4, "UNKNOWN")]),
@@ -154,3 +156,10 @@ def test_amended_units_include_those_without_a_number(spark):
     rows = [(1, 1, "FORD"), (1, 1, "FORD"), (1, 1, "KIA"), (1, 2, "KIA"), (1, 2, "KIA"), (2, None, "KIA"), (2, None, None)]
     t = tables(spark, units=[{"CRASH_ID": c, "UNIT_NBR": n, "VEH_MAKE_ID": m} for c, n, m in rows])
     assert as_bag(quality.amended_unit_records(t).collect()) == [(1, 1, 2, 3), (2, None, 2, 2)]
+
+
+def test_rows_of_crashes_without_units_are_counted_per_table(spark):
+    t = tables(spark, units=[{"CRASH_ID": 1}], primary_person=[{"CRASH_ID": c} for c in (1, 2, 2)],
+               charges=[{"CRASH_ID": 3}], damages=[{"CRASH_ID": 1}], restrictions=[{"CRASH_ID": 2}])
+    assert as_bag(quality.orphan_crash_refs(t).collect()) == [
+        ("charges", 3, 1), ("primary_person", 2, 2), ("restrictions", 2, 1)]
