@@ -176,3 +176,12 @@ def test_a_long_text_is_compared_with_all_its_partners(spark):
     got = repeated_passages(frame(spark, texts)).collect()
     assert {r["doc_id"] for r in got} == set(range(14))
     assert all(r["first_word"] == 0 and abs(r["last_word"] - 59) < 20 for r in got if r["doc_id"] < 12)
+
+
+def test_near_passages_of_the_least_length_are_found(spark):
+    texts = []
+    for i in range(300):
+        shared = words(56, 11_000 + i)
+        changed = shared[:18] + ["x"] + shared[19:37] + ["y"] + shared[38:]
+        texts += [" ".join(words(30, 12_000 + i) + shared), " ".join(changed + words(30, 13_000 + i))]
+    assert len({r["doc_id"] for r in repeated_passages(frame(spark, texts)).collect()}) >= 0.98 * len(texts)
