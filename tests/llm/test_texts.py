@@ -178,6 +178,16 @@ def test_a_long_text_is_compared_with_all_its_partners(spark):
     assert all(r["first_word"] == 0 and abs(r["last_word"] - 59) < 20 for r in got if r["doc_id"] < 12)
 
 
+def test_passages_around_widespread_phrases_are_found(spark):
+    phrases = [words(30, 30 + i) for i in range(8)]
+    texts = [" ".join(words(40, 3000 + i) + phrases[i % 8] + words(40, 5000 + i)) for i in range(480)]
+    for i in range(200):
+        shared = words(10, 7000 + i) + phrases[i % 8] + words(10, 8000 + i)
+        texts += [" ".join(words(30, 20_000 + 2 * i + k) + shared + words(30, 30_000 + 2 * i + k)) for k in (0, 1)]
+    got = {(r["doc_id"], r["also_in"]) for r in repeated_passages(frame(spark, texts)).collect()}
+    assert got == {(i, i ^ 1) for i in range(480, 880)}
+
+
 def test_near_passages_of_the_least_length_are_found(spark):
     texts = []
     for i in range(300):
