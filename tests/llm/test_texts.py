@@ -195,3 +195,13 @@ def test_near_passages_of_the_least_length_are_found(spark):
         changed = shared[:18] + ["x"] + shared[19:37] + ["y"] + shared[38:]
         texts += [" ".join(words(30, 12_000 + i) + shared), " ".join(changed + words(30, 13_000 + i))]
     assert len({r["doc_id"] for r in repeated_passages(frame(spark, texts)).collect()}) >= 0.98 * len(texts)
+
+
+def test_class_names_do_not_hide_the_article():
+    assert page_blocks('<div class="content-sidebar-wrap"><main><p>a</main><p>b</div>') == ["a"]
+    assert page_blocks('<article class="post tag-social"><p>a</article>') == ["a"]
+    assert page_blocks('<main><article class="post tag-social"><p>a</article></main>') == ["a"]
+    assert page_blocks('<div class="has-sidebar"><article><p>a long text</article></div><p>b') == ["a long text"]
+    comments = '<div id="comments"><article class="comment"><p>nice</article></div>'
+    assert page_blocks(f"<article><p>a</article>{comments}") == page_blocks(f"<p>a</p>{comments}") == ["a"]
+    assert page_blocks("<article><p>a<article class='comment'>nice</article><p>b</article>") == ["a", "b"]
