@@ -205,3 +205,18 @@ def test_class_names_do_not_hide_the_article():
     comments = '<div id="comments"><article class="comment"><p>nice</article></div>'
     assert page_blocks(f"<article><p>a</article>{comments}") == page_blocks(f"<p>a</p>{comments}") == ["a"]
     assert page_blocks("<article><p>a<article class='comment'>nice</article><p>b</article>") == ["a", "b"]
+
+
+def page_texts(spark, pages):
+    rows = [(i, f"http://h.example/{i}", page) for i, page in enumerate(pages)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r["text"] for r in sorted(got, key=lambda r: r["page_id"])]
+
+
+def test_text_that_many_articles_of_a_host_share_stays(spark):
+    copies = ["<article><p>same</p><p>text</article>"] * 12
+    shared = [f"<article><p>a{i}</p>" + "<p>shared</p>" * (i % 3 > 0) + f"<p>b{i}</article>" for i in range(12)]
+    assert page_texts(spark, copies + shared) == ["same\ntext"] * 12 + [
+        f"a{i}\n" + "shared\n" * (i % 3 > 0) + f"b{i}" for i in range(12)]
+    plain = [f"<p>Menu</p><p>a{i}</p><p>Accept</p>" + "<p>shared</p>" * (i % 3 > 0) + f"<p>b{i}</p><p>Rules" for i in range(12)]
+    assert page_texts(spark, plain) == [f"a{i}\n" + "shared\n" * (i % 3 > 0) + f"b{i}" for i in range(12)]
