@@ -220,3 +220,10 @@ def test_text_that_many_articles_of_a_host_share_stays(spark):
         f"a{i}\n" + "shared\n" * (i % 3 > 0) + f"b{i}" for i in range(12)]
     plain = [f"<p>Menu</p><p>a{i}</p><p>Accept</p>" + "<p>shared</p>" * (i % 3 > 0) + f"<p>b{i}</p><p>Rules" for i in range(12)]
     assert page_texts(spark, plain) == [f"a{i}\n" + "shared\n" * (i % 3 > 0) + f"b{i}" for i in range(12)]
+
+
+def test_small_hosts_show_a_template_too(spark):
+    pages = [f"<p>Menu</p><p>the long text of article {i}</p><p>Rules" for i in range(2)]
+    assert page_texts(spark, pages) == ["the long text of article 0", "the long text of article 1"]
+    copies = [f"<p>the long text of one article</p><p>{i}" for i in range(2)]
+    assert page_texts(spark, copies) == [f"the long text of one article\n{i}" for i in range(2)]
