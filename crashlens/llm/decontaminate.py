@@ -11,6 +11,8 @@ All of it is DataFrame functions, so texts never leave the JVM.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,25 +29,32 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), SPACES), lambda w: w != "")
 
 
-def _seeds(text: Column) -> Column:
+def short_masks(size: int, similarity: float) -> tuple[str, ...]:
+    """Masks for items of ``size`` words, fewer than the fixed masks span: one
+    for every choice of the words that must be equal."""
+    equal = next(k for k in range(1, size + 1) if k >= size * similarity or k == size)
+    return tuple("".join("01"[j in chosen] for j in range(size)) for chosen in combinations(range(size), equal))
+
+
+def _seeds(text: Column, masks: tuple[str, ...]) -> Column:
     """Hashes of all masks at all positions: first those of the first mask."""
-    span = len(MASKS[0])
+    span = len(masks[0])
 
-    def by_mask(number: int, hashes: Column, starts: Column) -> Column:
-        chosen = [j for j in range(span) if MASKS[number][j] == "1"]
-        return F.transform(starts, lambda i: F.xxhash64(F.lit(number), *(hashes[i + j] for j in chosen)))
+    def by_mask(mask: str, hashes: Column, starts: Column) -> Column:
+        chosen = [j for j in range(span) if mask[j] == "1"]
+        return F.transform(starts, lambda i: F.xxhash64(F.lit(int("1" + mask, 2)), *(hashes[i + j] for j in chosen)))
 
     def at_all(hashes: Column) -> Column:
         starts = F.when(F.size(hashes) >= span, F.sequence(F.lit(0), F.size(hashes) - span))
-        return F.concat(*(by_mask(k, hashes, starts) for k in range(len(MASKS))))
+        return F.concat(*(by_mask(mask, hashes, starts) for mask in masks))
 
     return let(F.transform(words_of(text), lambda w: F.xxhash64(w)), at_all)
 
 
-def _placed(rows: DataFrame, keys: list[str], position: str) -> DataFrame:
+def _placed(rows: DataFrame, keys: list[str], position: str, masks: tuple[str, ...] = MASKS) -> DataFrame:
     """One row per seed: its hash and the word at which it starts."""
-    seeds = rows.select(*keys, _seeds(F.col("text")).alias("seeds")).where("seeds is not null")
-    starts = (F.size("seeds") / len(MASKS)).cast("int").alias("starts")
+    seeds = rows.select(*keys, _seeds(F.col("text"), masks).alias("seeds")).where("seeds is not null")
+    starts = (F.size("seeds") / len(masks)).cast("int").alias("starts")
     return (seeds.select(*keys, starts, F.posexplode("seeds").alias("at", "seed"))
             .select(*keys, "seed", (F.col("at") % F.col("starts")).alias(position)))
 
@@ -59,17 +68,23 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, least_words: int = 16,
     (or all words of a shorter item) stand in both with at least
     ``similarity`` of them equal, place by place.  ``n_equal`` counts the equal
     words of the whole alignment, which begins at word ``start``; ``version``
-    is the hash of id and text that tells apart documents with one id.  Items
-    with fewer words than a mask are too short to be found.  Null texts hold
+    is the hash of id and text that tells apart documents with one id.  Null texts hold
     nothing; repeated rows are reported once.
     """
     items = benchmark.select(benchmark[item_id].alias("item_id"), benchmark[item_text].alias("text")).distinct()
     rows = docs.select(docs[doc_id].alias("doc_id"), F.xxhash64(docs[doc_id], docs[text]).alias("version"),
                        docs[text].alias("text"))
-    item_seeds = staged(_placed(items, ["item_id"], "item_at"), "seeds")
+    n_words = F.size(words_of(F.col("text")))
+    sizes = items.select(n_words.alias("n")).where(F.col("n").between(1, len(MASKS[0]) - 1)).distinct().collect()
+    item_seeds, doc_seeds = _placed(items, ["item_id"], "item_at"), _placed(rows, ["doc_id", "version"], "doc_at")
+    for size in sorted(row["n"] for row in sizes):
+        masks = short_masks(size, similarity)
+        item_seeds = item_seeds.union(_placed(items.where(n_words == size), ["item_id"], "item_at", masks))
+        doc_seeds = doc_seeds.union(_placed(rows, ["doc_id", "version"], "doc_at", masks))
+    item_seeds = staged(item_seeds, "seeds")
     if item_seeds.count() <= BROADCAST_SEEDS:
         item_seeds = F.broadcast(item_seeds)
-    hits = (_placed(rows, ["doc_id", "version"], "doc_at").join(item_seeds, "seed")
+    hits = (doc_seeds.join(item_seeds, "seed")
             .select("doc_id", "version", "item_id", (F.col("doc_at") - F.col("item_at")).alias("start")).distinct())
     hits = staged(hits, "hits")
 
