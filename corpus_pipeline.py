@@ -37,10 +37,19 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near-duplicate documents the one with the smallest id."""
-    linked = link_texts(docs.select("doc_id", "text"))
-    others = staged(linked.where("doc_id <> component_id").select(F.col("doc_id").alias("copy")).distinct(), "copies")
-    return docs.join(others.hint("merge"), docs["doc_id"] == others["copy"], "left_anti")
+    """Of each group of near-duplicate documents one: that with the smallest id.
+
+    Rows are told apart by id and text, so repeated and missing ids leave one too.
+    """
+    rows = docs.withColumn("row", F.xxhash64("doc_id", "text"))
+    linked = staged(link_texts(rows.select("doc_id", "row", "text")).where("n_shingles > 0")
+                    .select("doc_id", "row", "class_id"), "linked")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))
+    groups = linked.groupBy("class_id").agg(F.count("*").alias("n"), first.alias("first")).where("n > 1")
+    copies = staged(linked.join(groups, "class_id").select("row", (F.col("row") == F.col("first.row")).alias("stays"))
+                    .distinct(), "copies")
+    marked = rows.join(copies.hint("merge"), "row", "left")
+    return (marked.where("stays is null").union(marked.where("stays").dropDuplicates(["row"]))).select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -78,9 +78,10 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
 
 
 def link_texts(docs: DataFrame, width: int = 5, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without ``text``, with ``n_shingles``, ``set_id`` and ``component_id``.
+    """``docs`` without ``text``, with ``n_shingles``, ``set_id``, ``class_id`` and ``component_id``.
 
-    ``component_id`` is the smallest document id that links lead to.  Texts
+    Linked texts have one ``class_id``; ``component_id`` is the smallest
+    document id among them.  Texts
     with equal sets are linked; null texts and texts without words have an
     empty set and link with nothing.  Rows with equal ids are told apart by
     their texts.
@@ -133,7 +134,7 @@ def link_texts(docs: DataFrame, width: int = 5, doc_id: str = "doc_id", text: st
     smallest = (grouped.where("class <> 0").groupBy("class").agg(F.min(f"record.{doc_id}").alias("smallest"))
                 .withColumnRenamed("class", "of"))
     joined = grouped.join(smallest, F.col("class") == F.col("of"), "left")
-    return with_results(joined, "record", n_shingles=F.col("n"), set_id=F.col("set"),
+    return with_results(joined, "record", n_shingles=F.col("n"), set_id=F.col("set"), class_id=F.col("class"),
                         component_id=F.coalesce("smallest", f"record.{doc_id}"))
 
 

@@ -11,6 +11,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+from corpus_pipeline import one_of_near_duplicates
 from crashlens.llm import near_texts
 from crashlens.llm.decontaminate import drop_contaminated, find_passages
 from crashlens.llm.line_dedup import dedup_lines
@@ -236,3 +237,11 @@ def test_short_benchmark_items_are_found(spark):
     benchmark = spark.createDataFrame([(1, " ".join(five)), (2, " ".join(two)), (3, "")], "item_id long, text string")
     found = {(r["doc_id"], r["item_id"], r["start"]) for r in find_passages(frame(spark, texts), benchmark).collect()}
     assert found == {(0, 1, 30), (1, 1, 0), (3, 2, 9)}
+
+
+def test_one_document_of_a_near_duplicate_group_stays(spark):
+    a, b, c = (" ".join(words(60, 50 + i)) for i in range(3))
+    rows = [(1, a), (1, a), (1, a + " x"), (1, b), (None, b + " x"), (None, c), (None, c + " x"), (2, "other")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r["doc_id"], r["text"][:20]) for r in one_of_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, a[:20]), (1, b[:20]), (None, c[:20]), (2, "other")], key=str)
