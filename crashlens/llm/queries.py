@@ -17,11 +17,14 @@ from crashlens.llm.line_dedup import dedup_lines
 from crashlens.llm.main_text import extract_main_text
 from crashlens.llm.near_texts import link_texts
 from crashlens.llm.near_vectors import near_vectors
+from crashlens.llm.middle_filling import fill_in_middle, restore_texts
 from crashlens.llm.passages import repeated_passages
 from crashlens.llm.quality import fit_quality, select_documents
 from crashlens.llm.source_mix import count_sizes, plan_mix
-from crashlens.llm.staging import staged
+from crashlens.llm.staging import new_path, staged
+from crashlens.llm.target_sampling import draw_like_target
 from crashlens.llm.token_counts import count_tokens
+from crashlens.llm.token_files import ids_crc32, read_tokens, write_tokens
 from crashlens.llm.toxicity import fit_toxicity, score_toxicity
 
 CONTEXT_TOKENS = 4096
@@ -102,3 +105,31 @@ def quality_selection(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     model = fit_quality(docs, _table(spark, folder, "labels"))
     return select_documents(docs, model).select("doc_id", "expected_grade", "tail_probability")
+
+
+def packed_token_ids(spark: SparkSession, folder: str, tokenizer_path: str | None = None, end_id: int = 1) -> DataFrame:
+    """Per document the place, number and checksum of its token ids, read from packed files.
+
+    The ids of all documents are first written to a new folder below
+    ``spark.checkpoint.dir``.  The tokeniser is ``tokenizer_path``, by default
+    the 49k word vocabulary in the folder that ``TOKENIZER_DIR`` names.
+    """
+    with open(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as fh:
+        tokenizer = fh.read()
+    path = new_path(spark, "token-ids")
+    write_tokens(_table(spark, folder, "documents").select("doc_id", "text"), path, tokenizer, end_id)
+    return read_tokens(spark, path, ids_crc32).withColumnRenamed("digest", "ids_crc32")
+
+
+def middle_filling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document the form and hashes of its text rearranged for filling in the middle."""
+    filled = fill_in_middle(_table(spark, folder, "documents").select("doc_id", "text"))
+    both = restore_texts(filled.withColumn("output_sha256", F.sha2("text", 256)))
+    return both.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", "output_sha256",
+                       F.sha2("text", 256).alias("restored_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document its likeness to the benchmark, and its rank in a draw of a quarter of all."""
+    drawn = draw_like_target(_table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")

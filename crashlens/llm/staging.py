@@ -6,12 +6,17 @@ import uuid
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.session import checkpoint_dir
 
 
+def new_path(spark: SparkSession, label: str) -> str:
+    """A path below the shared folder that no other run uses."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/crashlens-{label}-{uuid.uuid4().hex}"
+
+
 def staged(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once below ``spark.checkpoint.dir`` and read it from there.
 
@@ -21,7 +26,7 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     until the owner of the folder clears ``crashlens-*`` from it.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/crashlens-{label}-{uuid.uuid4().hex}"
+    path = new_path(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
