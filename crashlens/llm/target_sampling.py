@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from crashlens.llm.staging import staged, with_results
-from crashlens.llm.texts import slices
+from crashlens.llm.texts import slices, text_bytes
 
 BUCKETS = 10_000
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"  # applied in lower case: all ASCII but letters and digits
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 
 
 def word_runs(texts: pa.Array, longest: int = 2, buckets: int = BUCKETS) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
@@ -38,7 +38,9 @@ def word_runs(texts: pa.Array, longest: int = 2, buckets: int = BUCKETS) -> tupl
 
     A run's bucket is the CRC-32 of its words, joined by one space, modulo ``buckets``.
     """
-    lists = pc.split_pattern_regex(pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), "")), BETWEEN_WORDS)
+    data, offsets = text_bytes(texts)
+    texts = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(data))  # ascii_lower needs an array of its own
+    lists = pc.split_pattern_regex(pc.ascii_lower(texts), BETWEEN_WORDS)
     flat, owner = pc.list_flatten(lists), pc.list_parent_indices(lists)
     filled = pc.not_equal(flat, "")
     words, owner = flat.filter(filled).dictionary_encode(), owner.filter(filled).to_numpy()
