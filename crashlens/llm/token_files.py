@@ -29,7 +29,8 @@ import os
 import struct
 import zlib
 from collections.abc import Callable, Iterator
-from itertools import accumulate
+from functools import lru_cache
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +44,9 @@ from crashlens.llm.texts import slices
 
 BLOCK = 1024
 ROW_IDS = 1 << 20
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 1 << 20
+SLICE_BYTES = 16 << 20
+SIGN = "\x00"
 _HEADER = struct.Struct("<IBxH")
 
 
@@ -61,12 +64,13 @@ def pack_blocks(ids: np.ndarray, share: float = 0.9) -> tuple[bytes, np.ndarray]
     place = min(BLOCK - 1, int(np.ceil(share * BLOCK)) - 1)
     width = np.frexp(np.partition(above, place, axis=1)[:, place].astype(float))[1]
     large = above.astype(np.uint64) >> width[:, None].astype(np.uint64) > 0
-    bits = np.unpackbits(above.astype(">u4").view(np.uint8).reshape(len(values), BLOCK, 4), axis=2)
+    size = 2 if above.max() < 1 << 16 else 4
+    bits = np.unpackbits(above.astype(f">u{size}").view(np.uint8).reshape(len(values), BLOCK, size), axis=2)
     blocks = []
     for i, w in enumerate(width.tolist()):
         at = np.flatnonzero(large[i])
         blocks.append(b"".join((_HEADER.pack(low[i], w, len(at)), at.astype("<u2").tobytes(),
-                                values[i, at].astype("<u4").tobytes(), np.packbits(bits[i, :, 32 - w:]).tobytes())))
+                                values[i, at].astype("<u4").tobytes(), np.packbits(bits[i, :, 8 * size - w:]).tobytes())))
     return b"".join(blocks), np.cumsum([0, *map(len, blocks[:-1])])
 
 
@@ -85,11 +89,11 @@ def read_block(blocks: bytes, start: int) -> np.ndarray:
 
 
 class WordEncoder:
-    """Token ids of whole texts, by way of their space-separated words.
+    """Token ids of whole texts, by way of their words.
 
-    The tokeniser must treat the words between two spaces alone, as those do
-    that split at white space and drop it.  Each different word is encoded once
-    and remembered.
+    The tokeniser must split at white space and drop it, and cut letters from
+    signs, so that a word, and the comma or full stop behind it, are encoded
+    alike wherever they stand.  Each different word is encoded once and remembered.
     """
 
     def __init__(self, tokenizer: str, end_id: int | None):
@@ -98,34 +102,56 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids, self.lengths = [np.array(self.end, np.uint32)], [len(self.end)]
+        self.known = pa.array([], pa.large_string())
+        self.ids, self.lengths = np.array(self.end, np.uint32), np.array([len(self.end)])  # row 0 is the end id
+
+    def _learn(self, words: pa.Array) -> None:
+        """Encode new words, many at once with a sign between them that has one id of its own."""
+        texts = words.to_pylist()
+        groups = [f" {SIGN} ".join(texts[i:i + 64]) + f" {SIGN}" for i in range(0, len(texts), 64)]
+        ids = self._flat_ids(groups)
+        ends = np.flatnonzero(ids == self._flat_ids([SIGN])[0])
+        if len(ends) == len(texts):
+            lengths, ids = np.diff(ends, prepend=-1) - 1, np.delete(ids, ends)
+        else:  # some word holds the sign
+            found = [self._flat_ids([w]) for w in texts]
+            lengths, ids = np.array([*map(len, found)]), np.concatenate(found)
+        self.known = pa.concat_arrays([self.known, words])
+        self.lengths, self.ids = np.concatenate([self.lengths, lengths]), np.concatenate([self.ids, ids])
+
+    def _flat_ids(self, texts: list[str]) -> np.ndarray:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return np.fromiter(chain.from_iterable(e.ids for e in found), np.uint32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by the end id, and their numbers."""
         if len(self.known) > CACHED_WORDS:
             self._forget()
-        lists = pc.split_pattern(pc.fill_null(texts.cast(pa.large_string()), ""), " ")
+        texts = pc.replace_substring_regex(pc.fill_null(texts.cast(pa.large_string()), ""), r"(\pL)([.,]\s)", r"\1 \2")
+        lists = pc.ascii_split_whitespace(texts)
         words = pc.list_flatten(lists).dictionary_encode()
-        different = words.dictionary.to_pylist()
-        new = [w for w in different if w not in self.known]
-        if new:
-            self.known.update(zip(new, range(len(self.lengths), len(self.lengths) + len(new))))
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            self.lengths.extend(map(len, found))
-            self.ids.append(np.fromiter((i for ids in found for i in ids), np.uint32))
-            self.ids = [np.concatenate(self.ids)]
-        row = np.fromiter(map(self.known.__getitem__, different), np.int64, len(different))
+        place = pc.index_in(words.dictionary, value_set=self.known)
+        if place.null_count:
+            first_new = len(self.known)
+            self._learn(words.dictionary.filter(place.is_null()))
+            place = place.to_numpy(zero_copy_only=False)
+            place[np.isnan(place)] = np.arange(first_new, len(self.known))
+        row = np.asarray(place).astype(np.int64) + 1
         ends = pc.cumulative_sum(pc.list_value_length(lists)).to_numpy()
-        chosen = np.insert(row[words.indices.to_numpy()], ends, 0)  # row 0 is the end id
-        lengths = np.array(self.lengths)
-        counts = lengths[chosen]
+        chosen = np.insert(row[words.indices.to_numpy()], ends, 0)
+        counts = self.lengths[chosen]
         stops = np.cumsum(counts)
-        first = (np.cumsum(lengths) - lengths)[chosen]
-        ids = self.ids[0][np.arange(stops[-1]) + np.repeat(first - stops + counts, counts)]
+        first = (np.cumsum(self.lengths) - self.lengths)[chosen]
+        ids = self.ids[np.arange(stops[-1]) + np.repeat(first - stops + counts, counts)]
         return ids, np.diff(stops[ends + np.arange(len(ends))], prepend=0)
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str, end_id: int | None) -> WordEncoder:
+    """The encoder of this worker process; the tasks that it runs share its words."""
+    return WordEncoder(tokenizer, end_id)
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int | None = 1, share: float = 0.9,
                  doc_id: str = "doc_id", text: str = "text") -> None:
     """Encode the whole texts of ``docs`` and write them to the new folder ``path``.
@@ -139,9 +165,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int | None
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, first = WordEncoder(shared.value, end_id), TaskContext.get().partitionId(), 0
+        encoder, part, first = _encoder(shared.value, end_id), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for some in slices(batch, "text"):
+            for some in slices(batch, "text", SLICE_BYTES):
                 ids, lengths = encoder.encode(some.column("text"))
                 ends = np.cumsum(lengths)
                 start = 0

@@ -51,7 +51,8 @@ def test_few_large_ids_do_not_widen_a_block():
 def test_token_files_hold_what_the_library_gives(spark, scratch, monkeypatch):
     monkeypatch.setattr(token_files, "CACHED_WORDS", 50)
     library, r = Tokenizer.from_str(tokenizer_json()), random.Random(5)
-    texts = ODD + [" ".join(r.choices(["the", "Wort", "l'été", "x1", "漢字", "don't", "\t\n", ""], k=r.randrange(900))) for _ in range(60)]
+    texts = ODD + [" ".join(r.choices(["the", "Wort,", "l'été", "x1.", "a...,", "e.", "漢字", "don't", "\t\n", "\x1c", "a\x1fb", "\u3000", "\x85", "", "n\u0303,", "'s."], k=r.randrange(900))) for _ in range(60)]
+    texts.append("nul\x00signs \x00 here")
     write_tokens(frame(spark, texts), f"{scratch}/ids", tokenizer_json())
     got = {r["doc_id"]: r for r in read_tokens(spark, f"{scratch}/ids").collect()}
     sequence = []
@@ -137,7 +138,7 @@ def test_documents_are_drawn_as_defined(spark):
 
 
 def test_longer_runs_stay_within_their_text():
-    n, runs = word_runs(pa.array(["a b c d", "e", None, "f g h"]), longest=3)
+    n, runs = word_runs(pa.array(["É Ç", "A b C d", "e", None, "f g h"]).slice(1), longest=3)
     assert n.tolist() == [4, 1, 0, 3] and [len(b) for _, b in runs] == [8, 5, 3]
     assert runs[2][1].tolist() == [zlib.crc32(t) % 10_000 for t in (b"a b c", b"b c d", b"f g h")]
 
