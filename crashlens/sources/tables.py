@@ -14,11 +14,15 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Callable, Mapping
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens import schema
 
+# The (table, path) pairs of each session whose files are known to have all columns.
+_complete: WeakKeyDictionary[SparkSession, set[tuple[str, str]]] = WeakKeyDictionary()
+
 
 class CrashTables:
     """Named crash tables, read on demand.
@@ -48,7 +52,7 @@ class CrashTables:
         With ``declared`` (the default) each table is read with its declared
         schema, and a file whose types differ fails at the scan instead of
         yielding other types.  Spark would fill a column that the files lack
-        with NULL; a glance at their footer raises
+        with NULL; a glance at their footer, once per path and session, raises
         :class:`crashlens.schema.MissingColumnError` instead.  Pass
         ``declared=False`` to take the schema from the files.
         """
@@ -59,8 +63,10 @@ class CrashTables:
                 reader = spark.read.format(fmt).options(**opts)
                 if declared and table in schema.COLUMN_TYPES:
                     wanted = schema.struct_type(table)
-                    if fmt in ("parquet", "orc"):
+                    complete = _complete.setdefault(spark, set())
+                    if fmt in ("parquet", "orc") and (table, path) not in complete:
                         schema.require_columns(reader.load(path), table, wanted.names)
+                        complete.add((table, path))
                     reader = reader.schema(wanted)
                 return reader.load(path)
             return load

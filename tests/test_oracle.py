@@ -8,13 +8,13 @@ from __future__ import annotations
 
 import pytest
 
-from crashlens.plans import explore, profiling, quality, questions, reports
+from crashlens.plans import explore, persons, profiling, quality, questions, reports, summary
 from tests.conftest import as_bag, duck_for, table_folder
 
 
 def _queries_with_sql():
     found = []
-    for mod in (reports, explore, quality, questions, profiling):
+    for mod in (reports, explore, quality, questions, profiling, persons, summary):
         for name, fn in vars(mod).items():
             if (callable(fn) and getattr(fn, "__wrapped__", None) is not None
                     and fn.__module__ == mod.__name__ and hasattr(mod, name.upper() + "_SQL")):
