@@ -141,8 +141,8 @@ def test_repeated_passages_are_found_and_others_left(spark):
     texts = ODD + [" ".join(words(80, 21) + passage + words(40, 22)), " ".join(passage + words(100, 23)),
                    " ".join(passage[:30] + words(100, 24)), " ".join(words(200, 25))]
     n = len(ODD)
-    got = {(r["doc_id"], r["also_in"]) for r in repeated_passages(frame(spark, texts)).collect()}
-    assert got == {(n, n + 1), (n + 1, n)}
+    got = {(r["doc_id"], r["first_id"], r["n_documents"]) for r in repeated_passages(frame(spark, texts)).collect()}
+    assert got == {(n, n, 1), (n + 1, n, 1)}
 
 
 def test_swapped_identity_terms_hardly_change_the_score(spark):
@@ -185,8 +185,8 @@ def test_passages_around_widespread_phrases_are_found(spark):
     for i in range(200):
         shared = words(10, 7000 + i) + phrases[i % 8] + words(10, 8000 + i)
         texts += [" ".join(words(30, 20_000 + 2 * i + k) + shared + words(30, 30_000 + 2 * i + k)) for k in (0, 1)]
-    got = {(r["doc_id"], r["also_in"]) for r in repeated_passages(frame(spark, texts)).collect()}
-    assert got == {(i, i ^ 1) for i in range(480, 880)}
+    got = {(r["doc_id"], r["first_id"], r["n_documents"]) for r in repeated_passages(frame(spark, texts)).collect()}
+    assert got == {(i, i & ~1, 1) for i in range(480, 880)}
 
 
 def test_near_passages_of_the_least_length_are_found(spark):
@@ -245,3 +245,22 @@ def test_one_document_of_a_near_duplicate_group_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = [(r["doc_id"], r["text"][:20]) for r in one_of_near_duplicates(spark, docs, "").collect()]
     assert sorted(kept, key=str) == sorted([(1, a[:20]), (1, b[:20]), (None, c[:20]), (2, "other")], key=str)
+
+
+def test_every_copy_of_a_passage_counts_all_others(spark):
+    passage, twin = " ".join(words(60, 70)), " ".join(words(70, 71))
+    texts = [" ".join(words(30, 100 + i)) + f" {passage} " + " ".join(words(30, 200 + i)) for i in range(20)] + [twin] * 3
+    got = {r["doc_id"]: tuple(r)[1:] for r in repeated_passages(frame(spark, texts)).collect()}
+    assert got == {i: (30, 89, 19, 0) for i in range(20)} | {i: (0, 69, 2, 20) for i in range(20, 23)}
+
+
+def test_near_passages_around_one_widespread_phrase_are_found(spark):
+    phrase, texts = words(20, 80), []
+    for i in range(150):
+        shared = words(20, 40_000 + i) + phrase + words(20, 41_000 + i)
+        changed = [w if k not in (8, 52) else "x" for k, w in enumerate(shared)]
+        texts += [" ".join(words(40, 42_000 + i) + shared), " ".join(changed + words(40, 43_000 + i))]
+    texts += [" ".join(words(40, 44_000 + i) + phrase + words(40, 45_000 + i)) for i in range(300)]
+    got = [r for r in repeated_passages(frame(spark, texts)).collect()]
+    assert all(r["first_id"] == r["doc_id"] & ~1 and r["doc_id"] < 300 for r in got)
+    assert len({r["doc_id"] for r in got}) >= 0.97 * 300
