@@ -2,26 +2,30 @@
 
 Fixed masks over a few consecutive words select the positions that are hashed
 and skip the others, so a substituted word at a skipped position does not
-change the hash.  The hashes of the benchmark's items are joined with those of
-the corpus; each hit places an item against a document, and the words around
-it are compared one by one.
+change the hash.  The masks are chosen so that, wherever the allowed substitutions
+fall, one of them meets only equal words somewhere.  A compact filter of the benchmark's hashes
+picks the few positions of the corpus that may match; these are joined with the
+benchmark, and each hit is compared word by word with the item it points to.
 
 All of it is DataFrame functions, so texts never leave the JVM.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
 from itertools import combinations
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.llm.staging import let, staged
 
-# 1: the word counts, 0: any word.  All masks have one length.
-MASKS = ("1101011", "1110011")
+# 1: the word counts, 0: any word.  Together they find 3 substitutions in 16 words.
+MASKS = ("11111", "111011")
+MASK_WORDS = 16  # a longer passage has a stretch of this length with the same share of equal words
 SPACES = r"[\x20\x09-\x0D]+"
-BROADCAST_SEEDS = 2_000_000
+FILTER_WORDS = 1 << 17  # of 64 bits each: one megabyte
 
 
 def words_of(text: Column) -> Column:
@@ -29,34 +33,59 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), SPACES), lambda w: w != "")
 
 
-def short_masks(size: int, similarity: float) -> tuple[str, ...]:
-    """Masks for items of ``size`` words, fewer than the fixed masks span: one
-    for every choice of the words that must be equal."""
-    equal = next(k for k in range(1, size + 1) if k >= size * similarity or k == size)
-    return tuple("".join("01"[j in chosen] for j in range(size)) for chosen in combinations(range(size), equal))
-
-
-def _seeds(text: Column, masks: tuple[str, ...]) -> Column:
-    """Hashes of all masks at all positions: first those of the first mask."""
-    span = len(masks[0])
-
-    def by_mask(mask: str, hashes: Column, starts: Column) -> Column:
-        chosen = [j for j in range(span) if mask[j] == "1"]
-        return F.transform(starts, lambda i: F.xxhash64(F.lit(int("1" + mask, 2)), *(hashes[i + j] for j in chosen)))
-
-    def at_all(hashes: Column) -> Column:
-        starts = F.when(F.size(hashes) >= span, F.sequence(F.lit(0), F.size(hashes) - span))
-        return F.concat(*(by_mask(mask, hashes, starts) for mask in masks))
-
-    return let(F.transform(words_of(text), lambda w: F.xxhash64(w)), at_all)
-
-
-def _placed(rows: DataFrame, keys: list[str], position: str, masks: tuple[str, ...] = MASKS) -> DataFrame:
-    """One row per seed: its hash and the word at which it starts."""
-    seeds = rows.select(*keys, _seeds(F.col("text"), masks).alias("seeds")).where("seeds is not null")
-    starts = (F.size("seeds") / len(masks)).cast("int").alias("starts")
-    return (seeds.select(*keys, starts, F.posexplode("seeds").alias("at", "seed"))
-            .select(*keys, "seed", (F.col("at") % F.col("starts")).alias(position)))
+@lru_cache
+def covering_masks(size: int, similarity: float) -> tuple[str, ...]:
+    """Masks of which at least one meets only equal words in any passage of
+    ``size`` words that has the wanted share of them equal."""
+    size = min(size, MASK_WORDS)
+    equal = min(size, max(1, ceil(size * similarity - 1e-9)))
+    changed = [sum(1 << i for i in places) for places in combinations(range(size), size - equal)]
+
+    def found(mask: str, words: int) -> bool:
+        bits = int(mask[::-1], 2)
+        return any(not bits << i & words for i in range(size - len(mask) + 1))
+
+    if all(any(found(m, c) for m in MASKS) for c in changed):
+        return MASKS
+    for weight in range(min(5, equal), 0, -1):
+        masks = ["".join("01"[j in inner or j in (0, span - 1)] for j in range(span)) for span in range(weight, size + 1)
+                 for inner in combinations(range(1, span - 1), max(0, weight - 2)) if weight > 1 or span == 1]
+        chosen, left = [], changed
+        while left and masks:
+            best = max(masks, key=lambda m: sum(found(m, c) for c in left))
+            rest = [c for c in left if not found(best, c)]
+            if len(rest) == len(left):
+                break
+            chosen.append(best)
+            left = rest
+        if not left:
+            return tuple(chosen)
+    raise ValueError(f"no masks find {size - equal} changed words among {size}")
+
+
+def _placed(rows: DataFrame, keys: list[str], position: str, masks: tuple[str, ...]) -> DataFrame:
+    """One row per mask and place: the hash ``seed`` and the word at which it starts."""
+    def of_mask(mask: str, hashes: Column) -> Column:
+        starts = F.when(F.size(hashes) >= len(mask), F.sequence(F.lit(0), F.size(hashes) - len(mask)))
+        chosen = [j for j, c in enumerate(mask) if c == "1"]
+        return F.coalesce(F.transform(starts, lambda i: F.xxhash64(F.lit(int("1" + mask, 2)), *(hashes[i + j] for j in chosen))),
+                          F.array().cast("array<bigint>"))
+
+    hashes = F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w))
+    seeds = let(hashes, lambda h: F.array(*(of_mask(m, h) for m in masks)))
+    return (rows.select(*keys, F.explode(seeds).alias("seeds")).select(*keys, F.posexplode("seeds").alias(position, "seed")))
+
+
+def _seed_filter(seeds: DataFrame) -> Column:
+    """Whether ``seed`` may be among ``seeds``: false only if it isn't.  Its size is fixed."""
+    bit = F.shiftright("seed", 6).bitwiseAND(F.lit(FILTER_WORDS - 1)), F.col("seed").bitwiseAND(F.lit(63)).cast("int")
+    rows = (seeds.select(bit[0].alias("word"), F.call_function("shiftleft", F.lit(1).cast("bigint"), bit[1]).alias("bits"))
+            .groupBy("word").agg(F.bit_or("bits").alias("bits")).collect())
+    words = [0] * FILTER_WORDS
+    for row in rows:
+        words[row["word"]] = row["bits"]
+    known = seeds.sparkSession.createDataFrame([(words,)], "words array<bigint>").scalar()
+    return F.call_function("shiftright", F.get(known, bit[0]), bit[1]).bitwiseAND(F.lit(1)) == 1
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, least_words: int = 16, similarity: float = 0.8,
@@ -66,37 +95,41 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, least_words: int = 16,
 
     A document holds a passage of an item when ``least_words`` words in a row
     (or all words of a shorter item) stand in both with at least
-    ``similarity`` of them equal, place by place.  ``n_equal`` counts the equal
+    ``similarity`` of them equal, place by place.  An item of one or two common words is
+    therefore found in very many documents.  ``n_equal`` counts the equal
     words of the whole alignment, which begins at word ``start``; ``version``
     is the hash of id and text that tells apart documents with one id.  Null texts hold
     nothing; repeated rows are reported once.
     """
-    items = benchmark.select(benchmark[item_id].alias("item_id"), benchmark[item_text].alias("text")).distinct()
+    items = benchmark.select(benchmark[item_id].alias("item_id"), words_of(benchmark[item_text]).alias("item"),
+                             benchmark[item_text].alias("text")).distinct()
     rows = docs.select(docs[doc_id].alias("doc_id"), F.xxhash64(docs[doc_id], docs[text]).alias("version"),
                        docs[text].alias("text"))
-    n_words = F.size(words_of(F.col("text")))
-    sizes = items.select(n_words.alias("n")).where(F.col("n").between(1, len(MASKS[0]) - 1)).distinct().collect()
-    item_seeds, doc_seeds = _placed(items, ["item_id"], "item_at"), _placed(rows, ["doc_id", "version"], "doc_at")
-    for size in sorted(row["n"] for row in sizes):
-        masks = short_masks(size, similarity)
-        item_seeds = item_seeds.union(_placed(items.where(n_words == size), ["item_id"], "item_at", masks))
-        doc_seeds = doc_seeds.union(_placed(rows, ["doc_id", "version"], "doc_at", masks))
-    item_seeds = staged(item_seeds, "seeds")
-    if item_seeds.count() <= BROADCAST_SEEDS:
-        item_seeds = F.broadcast(item_seeds)
-    hits = (doc_seeds.join(item_seeds, "seed")
-            .select("doc_id", "version", "item_id", (F.col("doc_at") - F.col("item_at")).alias("start")).distinct())
+    size = F.least(F.size("item"), F.lit(min(least_words, MASK_WORDS)))
+    sizes = [r["n"] for r in items.select(size.alias("n")).where("n > 0").distinct().collect()]
+    by_masks: dict[tuple[str, ...], list[int]] = {}
+    for n in sorted(sizes):
+        by_masks.setdefault(covering_masks(n, similarity), []).append(n)
+    masks = tuple(sorted({m for chosen in by_masks for m in chosen})) or MASKS
+    item_seeds = _placed(items.where(F.lit(False)), ["item_id", "item"], "item_at", MASKS)
+    for chosen, of_size in by_masks.items():
+        item_seeds = item_seeds.union(_placed(items.where(size.isin(of_size)), ["item_id", "item"], "item_at", chosen))
+    item_seeds = staged(item_seeds.withColumn("n_words", F.size("item")).drop("item"), "seeds")
+    hits = (_placed(rows, ["doc_id", "version"], "doc_at", masks).where(_seed_filter(item_seeds)).join(item_seeds, "seed")
+            .select("doc_id", "version", "item_id", "n_words", (F.col("doc_at") - F.col("item_at")).alias("start")).distinct())
     hits = staged(hits, "hits")
 
-    aligned = (hits.withColumnsRenamed({"version": "hit", "doc_id": "hit_id"})
-               .join(rows, (F.col("hit") == F.col("version")) & F.col("hit_id").eqNullSafe(F.col("doc_id")))
-               .select("doc_id", "version", "item_id", "start", words_of(F.col("text")).alias("words"))
-               .join(items.select(F.col("item_id").alias("of"), words_of(F.col("text")).alias("item")),
-                     F.col("item_id").eqNullSafe(F.col("of"))))
-    first, skipped = F.greatest("start", F.lit(0)), F.greatest(-F.col("start"), F.lit(0))
-    common = F.least(F.size("words") - first, F.size("item") - skipped)
-    equal = F.zip_with(F.slice("words", first + 1, common), F.slice("item", skipped + 1, common),
-                       lambda a, b: (a == b).cast("int"))
+    # Each document is split into words once, and only the words beside its hits go on.
+    places = hits.groupBy("version").agg(F.collect_list(F.struct("item_id", "n_words", "start")).alias("hits")).withColumnRenamed("version", "hit")
+    aligned = (rows.join(places, F.col("version") == F.col("hit"))
+               .select("doc_id", "version", F.explode(let(words_of(F.col("text")), lambda w: F.transform("hits", lambda h: F.struct(
+                   h["item_id"].alias("item_id"), h["start"].alias("start"),
+                   F.slice(w, F.greatest(h["start"], F.lit(0)) + 1, h["n_words"]).alias("words"))))).alias("hit"))
+               .select("doc_id", "version", "hit.*")
+               .join(items.select(F.col("item_id").alias("of"), "item"), F.col("item_id").eqNullSafe(F.col("of"))))
+    skipped = F.greatest(-F.col("start"), F.lit(0))
+    common = F.greatest(F.least(F.size("words"), F.size("item") - skipped), F.lit(0))
+    equal = F.zip_with(F.slice("words", F.lit(1), common), F.slice("item", skipped + 1, common), lambda a, b: (a == b).cast("int"))
     window = F.least(F.lit(least_words), F.size("item"))
 
     def total(flags: Column) -> Column:

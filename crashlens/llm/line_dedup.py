@@ -12,12 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.staging import let, with_results
+from crashlens.llm.staging import let, staged, with_results
+
+
+WHITE_SPACE = " \t\r\x0b\x0c\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
 def _line_runs(text: Column, width: int) -> Column:
     """``(positions, h1, h2)`` of each run of ``width`` non-blank lines."""
-    lines = F.transform(F.split(text, "\n"), lambda x, i: F.struct(i.alias("i"), F.trim(x).alias("x")))
+    lines = F.transform(F.split(text, "\n"), lambda x, i: F.struct(i.alias("i"), F.btrim(x, F.lit(WHITE_SPACE)).alias("x")))
 
     def run(filled: Column, k: Column) -> Column:
         members = [filled[k + j]["x"] for j in range(width)]
@@ -32,7 +35,7 @@ def dedup_lines(docs: DataFrame, width: int = 3, doc_id: str = "doc_id", text: s
     """``docs`` with repeated runs of lines removed from ``text``.
 
     Adds ``n_lines_removed`` (long).  Lines are compared without surrounding
-    spaces; blank lines stay where they are.  Texts with fewer than ``width``
+    white space; those with nothing else are blank and stay where they are.  Texts with fewer than ``width``
     filled lines, null and empty ones are returned unchanged.  Rows with equal
     id and text count as one document and share its result; a null id comes
     before all others.
@@ -42,8 +45,10 @@ def dedup_lines(docs: DataFrame, width: int = 3, doc_id: str = "doc_id", text: s
     runs = (rows.select("id", "version", F.explode(_line_runs(F.col("text"), width)).alias("run"))
             .select("id", "version", "run.*"))
     place = F.struct("id", "version", F.col("positions")[0])
-    first = (runs.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-             .where("first <> last").select("h1", "h2", "first"))
+    # As a table of its own, the other side of the join is dealt anew: a run that stands in
+    # very many documents can then be split over tasks.
+    first = staged(runs.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                   .where("first <> last").select("h1", "h2", "first"), "repeated-lines")
     covered = (runs.join(first, ["h1", "h2"]).where(~place.eqNullSafe(F.col("first")))
                .select("id", "version", F.explode("positions").alias("line"))
                .groupBy("id", "version").agg(F.collect_set("line").alias("covered"))

@@ -20,7 +20,7 @@ from crashlens.llm.near_vectors import near_vectors
 from crashlens.llm.middle_filling import fill_in_middle, restore_texts
 from crashlens.llm.passages import repeated_passages
 from crashlens.llm.quality import fit_quality, select_documents
-from crashlens.llm.source_mix import count_sizes, plan_mix
+from crashlens.llm.source_mix import count_sizes, plan_mix, size_class, with_copies
 from crashlens.llm.staging import new_path, staged
 from crashlens.llm.target_sampling import draw_like_target
 from crashlens.llm.token_counts import count_tokens
@@ -60,9 +60,10 @@ def document_token_counts(spark: SparkSession, folder: str, model_path: str | No
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Per document the words that a mix of the sources to target weights takes."""
-    sized = staged(count_sizes(_table(spark, folder, "documents").select("doc_id", "source", "text")), "sizes")
-    return plan_mix(sized, sized).select("doc_id", "size", "source_size", "target",
-                                         (F.col("size") * F.col("copies")).cast("long").alias("taken"))
+    docs = _table(spark, folder, "documents").select("doc_id", "source", size_class(F.col("text")).alias("class"), "text")
+    sized = staged(count_sizes(docs), "sizes")
+    return with_copies(sized, plan_mix(sized)).select("doc_id", "size", "source_size", "target",
+                                                      (F.col("size") * F.col("copies")).cast("long").alias("taken"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,9 @@
 Tokens are summed per source; the targets and the sums give each source a
 repetition rate.  Every document is then taken floor(rate) times, and once
 more with a probability equal to the rate's fraction, drawn from a hash of the
-document, so that reruns and recomputed tasks agree.
+document, so that reruns and recomputed tasks agree.  A source of few or very
+unequal documents would miss its target by chance, so the limit below which a
+draw counts is set from the words at each draw, one size of documents after another.
 """
 
 from __future__ import annotations
@@ -11,14 +13,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from crashlens.llm.staging import with_results
+from crashlens.llm.staging import staged, with_results
 from crashlens.llm.texts import count_words, slices
 
+CLASSES, DRAWS = 32, 1 << 10
+
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5,
                    cap: float = 2.0) -> DataFrame:
@@ -64,33 +69,77 @@ def count_sizes(docs: DataFrame, text: str = "text", output: str = "size") -> Da
     return kept.mapInArrow(count, schema)
 
 
-def plan_mix(docs: DataFrame, sizes: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5,
-             cap: float = 2.0, seed: int = 17, doc_id: str = "doc_id", source: str = "source") -> DataFrame:
-    """``docs`` with ``source_size``, ``target`` and ``copies``.
+def size_class(text: Column) -> Column:
+    """The class of a text by its bytes, each twice as large as the one before."""
+    return F.floor(F.log2(F.coalesce(F.octet_length(text), F.lit(0)) + F.lit(1))).cast("int")
+
+
+def _draw(doc_id: Column, seed: int) -> Column:
+    """A number below :data:`DRAWS`, the same on every run."""
+    return F.pmod(F.xxhash64(F.lit(seed), doc_id), F.lit(DRAWS)).cast("int")
+
+
+def choose_draws(sizes: np.ndarray, share: float) -> np.ndarray:
+    """For each size class the draws below which documents are taken once more.
+
+    ``sizes`` has the words by size class and draw.  From the largest class
+    down, each takes as many draws as bring the words taken so far nearest to ``share`` of
+    all so far, so that small documents make up for what large ones miss.
+    """
+    limits, missing = np.zeros(len(sizes), np.int64), 0.0
+    for k in range(len(sizes) - 1, -1, -1):
+        taken = np.concatenate([[0.0], np.cumsum(sizes[k])])
+        missing += share * taken[-1]
+        limits[k] = np.abs(taken - missing).argmin()
+        missing -= taken[limits[k]]
+    return limits
+
+
+def plan_mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5, cap: float = 2.0, seed: int = 17,
+             doc_id: str = "doc_id", source: str = "source") -> DataFrame:
+    """``of, source_size, target, times, limits``: how often each source's documents are taken.
+
+    ``docs`` has ``size`` (words) and ``class`` (:func:`size_class`) of every document of the
+    corpus.  All are taken ``times`` times, those of a class whose draw is below its limit
+    once more.  The documents of a source without words are taken once.
+    """
+    rows = docs.select(docs[source].alias("source"), "size", "class", _draw(docs[doc_id], seed).alias("draw"))
+    counts = rows.groupBy("source", "class", "draw").agg(F.sum("size").alias("size"))
+    targets = source_targets(counts.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, cap)
+
+    def limits(counts: pd.DataFrame) -> pd.DataFrame:
+        size, target = int(counts["source_size"].iloc[0]), float(counts["target"].iloc[0])
+        rate = target / size if size else 1.0
+        table = np.zeros((CLASSES, DRAWS))
+        table[counts["class"], counts["draw"]] = counts["size"]
+        return pd.DataFrame({"of": counts["source"].iloc[:1], "source_size": [size], "target": [target], "times": [int(rate)],
+                             "limits": [choose_draws(table, rate - int(rate)).tolist()]})
+
+    kind = docs.select(docs[source]).schema[0].dataType.simpleString()
+    known = counts.join(F.broadcast(targets.withColumnRenamed("source", "of")), F.col("source").eqNullSafe(F.col("of"))).drop("of")
+    return known.groupBy("source").applyInPandas(limits, f"of {kind}, source_size long, target double, times int, limits array<int>")
+
+
+def with_copies(docs: DataFrame, plan: DataFrame, seed: int = 17, doc_id: str = "doc_id", source: str = "source") -> DataFrame:
+    """``docs`` (with ``class``) with ``source_size``, ``target`` and ``copies`` by a plan of :func:`plan_mix`.
 
-    ``sizes`` has ``source, size`` of every document of the corpus.  A null
-    source is a source of its own.  Rows with equal ids share their draw.  The
-    documents of a source without words are taken once.  Columns of these
-    names are replaced.
+    A null source is a source of its own.  Rows with equal ids share their
+    draw.  Columns of these names are replaced.  The plan has one row per source and is sent to every task.
     """
-    rows = docs.select(F.struct("*").alias("record"), docs[source].alias("source"),
-                       F.xxhash64(F.lit(seed), docs[doc_id]).alias("draw"))
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(totals, weights, share, cap).withColumnRenamed("source", "of")
-    rows = rows.join(targets, rows["source"].eqNullSafe(targets["of"]), "left")
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(1.0))
-    drawn = F.pmod("draw", F.lit(1 << 40)) / F.lit(float(1 << 40))
-    copies = F.floor(rate) + (drawn < rate - F.floor(rate)).cast("int")
-    return with_results(rows, "record", source_size=F.col("source_size"), target=F.col("target"),
-                        copies=copies.cast("int"))
+    rows = docs.select(F.struct("*").alias("record"), docs[source].alias("source"), _draw(docs[doc_id], seed).alias("draw"), "class")
+    rows = rows.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("of")), "left")
+    copies = F.col("times") + (F.col("draw") < F.get("limits", "class")).cast("int")
+    return with_results(rows, "record", source_size=F.col("source_size"), target=F.col("target"), copies=copies)
 
 
 def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", doc_id: str = "doc_id",
-                **options) -> DataFrame:
+                seed: int = 17, **options) -> DataFrame:
     """The mixed corpus: the columns of ``docs``, each document repeated as
     :func:`plan_mix` decides (``options`` are passed on)."""
-    sizes = count_sizes(docs.select(docs[source].alias("source"), docs[text].alias("text")))
-    packed = docs.select(F.struct("*").alias("record"), docs[doc_id].alias("doc_id"), docs[source].alias("source"))
-    planned = plan_mix(packed, sizes, **options)
+    packed = docs.select(F.struct("*").alias("record"), docs[doc_id].alias("doc_id"), docs[source].alias("source"),
+                         size_class(docs[text]).alias("class"))
+    sized = count_sizes(docs.select(docs[doc_id].alias("doc_id"), docs[source].alias("source"), size_class(docs[text]).alias("class"),
+                                    docs[text].alias("text")))
+    planned = with_copies(packed, staged(plan_mix(sized, seed=seed, **options), "mix-plan"), seed)
     times = F.when(F.col("copies") > 0, F.sequence(F.lit(1), F.col("copies")))
     return planned.select("record", F.explode(times)).select("record.*")

@@ -6,20 +6,20 @@ import os
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from corpus_pipeline import one_of_near_duplicates
-from crashlens.llm import near_texts
-from crashlens.llm.decontaminate import drop_contaminated, find_passages
+from crashlens.llm import near_texts, queries
+from crashlens.llm.decontaminate import covering_masks, drop_contaminated, find_passages
 from crashlens.llm.line_dedup import dedup_lines
 from crashlens.llm.main_text import extract_main_text, page_blocks
 from crashlens.llm.near_vectors import near_vectors
 from crashlens.llm.passages import repeated_passages
 from crashlens.llm.quality import fit_quality, grade_documents
-from crashlens.llm.source_mix import count_sizes, mix_sources, plan_mix, source_targets
+from crashlens.llm.source_mix import choose_draws, count_sizes, mix_sources, plan_mix, size_class, source_targets, with_copies
 from crashlens.llm.texts import word_hashes
 from crashlens.llm.token_counts import PreTokenCounter, count_tokens, frequent_lengths
 from crashlens.llm.toxicity import fit_toxicity, score_toxicity
@@ -95,16 +95,40 @@ def test_targets_share_the_excess_by_weight(spark):
     assert got == pytest.approx({"a": 20, None: 200, "b": 490 / 3, "c": 245 / 3})
 
 
+def sized(docs):
+    return count_sizes(docs.select("doc_id", "source", size_class(F.col("text")).alias("class"), "text"))
+
+
 def test_mix_repeats_documents_as_planned(spark):
     docs = frame(spark, [" ".join(words(20, i)) for i in range(300)]).withColumn("source", F.concat(F.lit("s"), F.col("doc_id") % 3))
-    sizes = count_sizes(docs.select("doc_id", "source", "text"))
-    plan = {r["doc_id"]: r for r in plan_mix(sizes, sizes).collect()}
+    sizes = sized(docs)
+    plan = {r["doc_id"]: r for r in with_copies(sizes, plan_mix(sizes)).collect()}
     mixed = mix_sources(docs)
     assert mixed.columns == docs.columns
     assert {r["doc_id"]: r["count"] for r in mixed.groupBy("doc_id").count().collect()} == {
         i: r["copies"] for i, r in plan.items() if r["copies"]}
-    assert sum(r["copies"] * 20 for r in plan.values()) == pytest.approx(9000, rel=0.1)
+    assert sum(r["copies"] * 20 for r in plan.values()) == pytest.approx(9000, rel=0.01)
     assert mix_sources(frame(spark, ODD)).count() >= len(ODD)
+    assert mix_sources(docs.limit(0)).count() == 0
+
+
+def test_every_source_meets_its_target(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    rows = queries.document_mix(spark, folder).collect()
+    sources = {}
+    for r in rows:
+        assert r["taken"] <= 2 * r["size"]
+        sources.setdefault((r["source_size"], r["target"]), []).append(r["taken"])
+    for (_, target), taken in sources.items():
+        assert sum(taken) == pytest.approx(target, rel=0.02)
+    again = {r["doc_id"]: r["taken"] for r in queries.document_mix(spark, folder).collect()}
+    assert again == {r["doc_id"]: r["taken"] for r in rows}
+
+
+def test_small_documents_make_up_for_large_ones():
+    sizes = np.zeros((3, 4))
+    sizes[2, 1], sizes[0] = 100, [10, 10, 10, 10]
+    assert choose_draws(sizes, 0.5).tolist() == [4, 0, 0] and choose_draws(sizes, 0.8).tolist()[2] >= 2
 
 
 def test_later_copies_of_line_runs_go(spark):
@@ -239,14 +263,6 @@ def test_short_benchmark_items_are_found(spark):
     assert found == {(0, 1, 30), (1, 1, 0), (3, 2, 9)}
 
 
-def test_one_document_of_a_near_duplicate_group_stays(spark):
-    a, b, c = (" ".join(words(60, 50 + i)) for i in range(3))
-    rows = [(1, a), (1, a), (1, a + " x"), (1, b), (None, b + " x"), (None, c), (None, c + " x"), (2, "other")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    kept = [(r["doc_id"], r["text"][:20]) for r in one_of_near_duplicates(spark, docs, "").collect()]
-    assert sorted(kept, key=str) == sorted([(1, a[:20]), (1, b[:20]), (None, c[:20]), (2, "other")], key=str)
-
-
 def test_every_copy_of_a_passage_counts_all_others(spark):
     passage, twin = " ".join(words(60, 70)), " ".join(words(70, 71))
     texts = [" ".join(words(30, 100 + i)) + f" {passage} " + " ".join(words(30, 200 + i)) for i in range(20)] + [twin] * 3
@@ -264,3 +280,39 @@ def test_near_passages_around_one_widespread_phrase_are_found(spark):
     got = [r for r in repeated_passages(frame(spark, texts)).collect()]
     assert all(r["first_id"] == r["doc_id"] & ~1 and r["doc_id"] < 300 for r in got)
     assert len({r["doc_id"] for r in got}) >= 0.97 * 300
+
+
+def test_lines_of_white_space_are_blank(spark):
+    header = "a\r\n\t\r\nb\r\n\r\nc\r\n\u3000\r\n"
+    got = {r["doc_id"]: r["text"] for r in dedup_lines(frame(spark, [header + "one", header + "two"])).collect()}
+    assert got == {0: header + "one", 1: "\t\r\n\r\n\u3000\r\ntwo"}
+
+
+def test_line_runs_equal_brute_force(spark):
+    r = random.Random(4)
+    texts = ["\n".join(r.choices(["a", "b", "c", " d", "", "e"], k=r.randrange(12))) for _ in range(60)]
+    runs = {}
+    for i, text in enumerate(texts):
+        lines = text.split("\n")
+        filled = [k for k, x in enumerate(lines) if x.strip()]
+        for k in range(len(filled) - 2):
+            runs.setdefault(tuple(lines[j].strip() for j in filled[k:k + 3]), []).append((i, filled[k:k + 3]))
+    gone = {(i, j) for places in runs.values() for i, lines in places[1:] for j in lines}
+    want = {i: "\n".join(x for j, x in enumerate(t.split("\n")) if (i, j) not in gone) for i, t in enumerate(texts)}
+    assert {r["doc_id"]: r["text"] for r in dedup_lines(frame(spark, texts)).collect()} == want
+
+
+@pytest.mark.parametrize("size,changed", [(7, 1), (8, 1), (10, 2), (12, 2), (15, 3), (16, 3), (40, 8)])
+def test_short_and_long_items_are_found_at_the_least_similarity(spark, size, changed):
+    r, texts, items = random.Random(size), [], []
+    for i in range(100):
+        item = words(size, 60_000 + i)
+        places = r.sample(range(size), changed)
+        items.append((i, " ".join(item)))
+        texts.append(" ".join(words(20, 61_000 + i) + [w if k not in places else "x" for k, w in enumerate(item)] + words(20, 62_000 + i)))
+    found = find_passages(frame(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i) for i in range(100)}
+
+
+def test_masks_are_few():
+    assert [len(covering_masks(n, 0.8)) for n in range(1, 17)] == [1, 1, 1, 1, 4, 5, 3, 2, 2, 3, 2, 2, 2, 2, 2, 2]
