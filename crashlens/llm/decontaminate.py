@@ -76,16 +76,18 @@ def _placed(rows: DataFrame, keys: list[str], position: str, masks: tuple[str, .
     return (rows.select(*keys, F.explode(seeds).alias("seeds")).select(*keys, F.posexplode("seeds").alias(position, "seed")))
 
 
-def _seed_filter(seeds: DataFrame) -> Column:
-    """Whether ``seed`` may be among ``seeds``: false only if it isn't.  Its size is fixed."""
-    bit = F.shiftright("seed", 6).bitwiseAND(F.lit(FILTER_WORDS - 1)), F.col("seed").bitwiseAND(F.lit(63)).cast("int")
-    rows = (seeds.select(bit[0].alias("word"), F.call_function("shiftleft", F.lit(1).cast("bigint"), bit[1]).alias("bits"))
+def _maybe_among(name: str, known: DataFrame) -> Column:
+    """Whether the hash in column ``name`` may be one of those in ``known``: false only if it
+    isn't.  The filter has a fixed size; the more hashes there are, the more others pass."""
+    word = F.shiftright(name, 6).bitwiseAND(F.lit(FILTER_WORDS - 1))
+    bit = F.col(name).bitwiseAND(F.lit(63)).cast("int")
+    rows = (known.select(word.alias("word"), F.call_function("shiftleft", F.lit(1).cast("bigint"), bit).alias("bits"))
             .groupBy("word").agg(F.bit_or("bits").alias("bits")).collect())
     words = [0] * FILTER_WORDS
     for row in rows:
         words[row["word"]] = row["bits"]
-    known = seeds.sparkSession.createDataFrame([(words,)], "words array<bigint>").scalar()
-    return F.call_function("shiftright", F.get(known, bit[0]), bit[1]).bitwiseAND(F.lit(1)) == 1
+    marks = known.sparkSession.createDataFrame([(words,)], "words array<bigint>").scalar()
+    return F.call_function("shiftright", F.get(marks, word), bit).bitwiseAND(F.lit(1)) == 1
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, least_words: int = 16, similarity: float = 0.8,
@@ -115,13 +117,14 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, least_words: int = 16,
     for chosen, of_size in by_masks.items():
         item_seeds = item_seeds.union(_placed(items.where(size.isin(of_size)), ["item_id", "item"], "item_at", chosen))
     item_seeds = staged(item_seeds.withColumn("n_words", F.size("item")).drop("item"), "seeds")
-    hits = (_placed(rows, ["doc_id", "version"], "doc_at", masks).where(_seed_filter(item_seeds)).join(item_seeds, "seed")
+    hits = (_placed(rows, ["doc_id", "version"], "doc_at", masks).where(_maybe_among("seed", item_seeds)).join(item_seeds, "seed")
             .select("doc_id", "version", "item_id", "n_words", (F.col("doc_at") - F.col("item_at")).alias("start")).distinct())
     hits = staged(hits, "hits")
 
-    # Each document is split into words once, and only the words beside its hits go on.
+    # Few documents have hits: the others' texts aren't shuffled.  Each is split into words
+    # once, and only the words beside its hits go on.
     places = hits.groupBy("version").agg(F.collect_list(F.struct("item_id", "n_words", "start")).alias("hits")).withColumnRenamed("version", "hit")
-    aligned = (rows.join(places, F.col("version") == F.col("hit"))
+    aligned = (rows.where(_maybe_among("version", hits)).join(places, F.col("version") == F.col("hit"))
                .select("doc_id", "version", F.explode(let(words_of(F.col("text")), lambda w: F.transform("hits", lambda h: F.struct(
                    h["item_id"].alias("item_id"), h["start"].alias("start"),
                    F.slice(w, F.greatest(h["start"], F.lit(0)) + 1, h["n_words"]).alias("words"))))).alias("hit"))
