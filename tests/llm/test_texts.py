@@ -157,7 +157,7 @@ def test_page_text_is_the_article(spark):
             for i in range(12)] + [(12, None, None), (13, "x", "plain < text")]
     got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     texts = {r["page_id"]: r["text"] for r in got}
-    assert texts[3] == "T3\na3 bc\ntext 3" and texts[12] == "" and texts[13] == "plain < text"
+    assert texts[3] == "T3\na3 bc\ntext 3\nRead our rules" and texts[12] == "" and texts[13] == "plain < text"
 
 
 def test_repeated_passages_are_found_and_others_left(spark):
@@ -316,3 +316,22 @@ def test_short_and_long_items_are_found_at_the_least_similarity(spark, size, cha
 
 def test_masks_are_few():
     assert [len(covering_masks(n, 0.8)) for n in range(1, 17)] == [1, 1, 1, 1, 4, 5, 3, 2, 2, 3, 2, 2, 2, 2, 2, 2]
+
+
+@pytest.mark.parametrize("n", [2, 8, 12, 40])
+def test_a_page_gives_one_text_however_many_pages_its_host_has(spark, n):
+    opened = [f"<article><p>Breaking news</p><p>story {i}</p><p>This is a developing story.</article>" for i in range(n)]
+    assert page_texts(spark, opened) == [f"Breaking news\nstory {i}\nThis is a developing story." for i in range(n)]
+    plain = [f"<p>Home</p><p>All news</p><p>the long story number {i}</p>{'<p>both</p>' * (i % 2)}<p>Rules" for i in range(n)]
+    assert page_texts(spark, plain) == [f"the long story number {i}" + "\nboth" * (i % 2) for i in range(n)]
+
+
+def test_classes_nest_in_the_template(spark):
+    """Two thirds of the pages have a box of two lines in one gap; two more shared lines change places."""
+    pages, want = [], []
+    for i in range(12):
+        first, second = ("left", "right") if i % 2 else ("right", "left")
+        box = "<p>Weather</p><p>Sunny all day</p>" * (i % 3 > 0)
+        pages.append(f"<p>Home</p>{box}<p>News</p><p>{first}</p><p>story {i}</p><p>{second}</p><p>Rules")
+        want.append(f"{first}\nstory {i}\n{second}")
+    assert page_texts(spark, pages) == want
