@@ -14,18 +14,19 @@ def components(links: DataFrame) -> DataFrame:
     The component is its smallest node.  Each round first ties the larger
     neighbours of a node to its smallest one, then the smaller neighbours; both
     keep the graph connected, and the rounds end when every component is a
-    star around its smallest node.  Only one row per link is ever shuffled, so
-    a node with very many links is spread over the tasks like any other rows.
+    star around its smallest node.  A node may have very many links: its smallest neighbour is
+    found by partial minima, and is written down before it is joined with the
+    links, so that Spark can split those of one node over several tasks.
     """
     edges = staged(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
                    .where("u <> v").distinct(), "links")
     while True:
         both = edges.union(edges.select("v", "u"))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select(F.col("u").alias("n"), F.least("u", "m").alias("m"))
+        least = staged(both.groupBy("u").agg(F.min("v").alias("m")).select(F.col("u").alias("n"), F.least("u", "m").alias("m")), "least")
         large = (both.join(least, F.col("u") == F.col("n")).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .union(least.where("m < n").select("n", "m")).distinct())
         large = staged(large, "links")
-        least = large.groupBy("u").agg(F.min("v").alias("m")).withColumnRenamed("u", "n")
+        least = staged(large.groupBy("u").agg(F.min("v").alias("m")).withColumnRenamed("u", "n"), "least")
         tied = large.join(least, F.col("u") == F.col("n"))
         small = staged(tied.select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v")
                        .union(least.select("n", "m")).distinct(), "links")

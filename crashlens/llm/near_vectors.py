@@ -5,8 +5,10 @@ variance come first, and cut into tiles of bounded size, ordered along the
 first axis.  For two tiles the products of the leading coordinates are summed
 first; the product of what remains is at most the product of the suffix norms.
 A pair of tiles ends as soon as no pair of vectors can reach the threshold, and
-few remaining pairs are finished one by one, in double precision.  Two tiles
-that lie too far apart on the first axis are never brought together.
+few remaining pairs are finished one by one, in double precision.  Neighbouring tiles
+form blocks, and two blocks are compared in one task, so a tile travels once for each
+block that it meets, not for each tile.  Blocks that lie too far apart on the first
+axis are never brought together.
 """
 
 from __future__ import annotations
@@ -15,41 +17,27 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.llm.components import components
 from crashlens.llm.staging import staged
 
 TILE_ROWS = 1024
+BLOCK_TILES = 8
 LEADING = 16
 SLACK = 1e-5
 
 
-def principal_axes(vectors: DataFrame) -> np.ndarray:
-    """Orthonormal axes of all ``vector`` rows, by falling variance.
+def principal_axes(vectors: DataFrame, size: int, most: int = 20_000) -> np.ndarray:
+    """Orthonormal axes of ``vector`` rows of ``size`` parts, by falling variance.
 
-    Each task reduces its rows to one matrix of products; Spark sums them.
+    They are fitted on a sample: the ``most`` rows with the smallest hashes, or fewer where those exceed 16 MB.
+    Other axes would only make the comparison slower, not change its result.
     """
-    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            for v in np.array_split(np.array(batch.column("vector").to_pylist(), float), 1 + batch.num_rows // 4096):
-                if len(v):
-                    v = _units(v)
-                    total = v.T @ v if total is None else total + v.T @ v
-        if total is not None:
-            i, j = np.indices(total.shape)
-            yield pa.RecordBatch.from_arrays([pa.array(i.ravel()), pa.array(j.ravel()), pa.array(total.ravel())],
-                                             ["i", "j", "x"])
-
-    cells = (vectors.select("vector").mapInArrow(products, "i long, j long, x double")
-             .groupBy("i", "j").agg(F.sum("x").alias("x")).collect())
-    size = 1 + max((c["i"] for c in cells), default=0)
-    gram = np.zeros((size, size))
-    for c in cells:
-        gram[c["i"], c["j"]] = c["x"]
-    return np.linalg.eigh(gram)[1][:, ::-1]
+    rows = vectors.orderBy("node").limit(max(1, min(most, (2 << 20) // size))).select("vector").collect()
+    unit = _units(np.array([r["vector"] for r in rows], float).reshape(-1, size))
+    return np.linalg.eigh(unit.T @ unit)[1][:, ::-1]
 
 
 def compare_tiles(a: np.ndarray, b: np.ndarray, threshold: float, leading: int = LEADING) -> tuple[np.ndarray, np.ndarray]:
@@ -69,7 +57,7 @@ def compare_tiles(a: np.ndarray, b: np.ndarray, threshold: float, leading: int =
 
 
 def near_vectors(vectors: DataFrame, threshold: float = 0.93, vec_id: str = "vec_id", embedding: str = "embedding",
-                 label: str = "label") -> DataFrame:
+                 label: str = "label", tile_rows: int = TILE_ROWS) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``vectors``.
 
     Two vectors link when their labels are equal and not null and their cosine
@@ -88,7 +76,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, vec_id: str = "vec
     groups = staged(known.groupBy("label", "vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
                     .withColumn("node", F.xxhash64("label", "vector")), "vectors")
     sizes = groups.select(F.size("vector").alias("size")).distinct()
-    found = [_links(groups.where(F.size("vector") == r["size"]), threshold) for r in sizes.collect()]
+    found = [_links(groups.where(F.size("vector") == r["size"]), r["size"], threshold, tile_rows) for r in sizes.collect()]
     if not found:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").cast("long").alias("component_id"),
                            F.lit(True).alias("kept"))
@@ -112,7 +100,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, vec_id: str = "vec
                          component.alias("component_id"), F.col("vec_id").eqNullSafe(component).alias("kept"))
 
 
-def _pack(groups: DataFrame, axes) -> DataFrame:
+def _pack(groups: DataFrame, axes, tile_rows: int) -> DataFrame:
     """One row per tile: neighbours along the first axis, with their vectors."""
     total = groups.count()
 
@@ -128,8 +116,8 @@ def _pack(groups: DataFrame, axes) -> DataFrame:
             labels = batch.column("label").to_pylist()
             changes = [i for i in range(1, len(labels)) if labels[i] != labels[i - 1]]
             for start, end in zip([0, *changes], [*changes, len(labels)]):
-                for i in range(start, end, TILE_ROWS):
-                    part = batch.slice(i, min(end - i, TILE_ROWS))
+                for i in range(start, end, tile_rows):
+                    part = batch.slice(i, min(end - i, tile_rows))
                     leads, nodes = part.column("lead").to_numpy(), part.column("node").to_numpy()
                     yield pa.RecordBatch.from_arrays(
                         [part.column("label").slice(0, 1), pa.array(nodes[:1]), pa.array([leads.min()]), pa.array([leads.max()]),
@@ -140,7 +128,7 @@ def _pack(groups: DataFrame, axes) -> DataFrame:
     label = f"label {groups.schema['label'].dataType.simpleString()}"
     return (groups.select("label", "node", "copies", "vector")
             .mapInArrow(lead, f"{label}, node long, copies long, lead double, vector binary")
-            .repartitionByRange(max(1, total // (2 * TILE_ROWS)), "label", "lead", "node")
+            .repartitionByRange(max(1, total // (2 * tile_rows)), "label", "lead", "node")
             .sortWithinPartitions("label", "lead", "node")
             .mapInArrow(pack, f"{label}, tile long, low double, high double, nodes binary, copies binary, vectors binary"))
 
@@ -163,41 +151,65 @@ def _roots(i: np.ndarray, j: np.ndarray, size: int) -> np.ndarray:
             return root
 
 
-def _links(groups: DataFrame, threshold: float) -> DataFrame:
-    """``node, links, root``: per pair of tiles, the linked rows of a vector and
-    one vector of its class; at most one row for each vector of the two tiles."""
-    axes = groups.sparkSession.sparkContext.broadcast(principal_axes(groups))
-    tiles = staged(_pack(groups, axes), "tiles")
-    a, b = (tiles.select(*(F.col(c).alias(f"{c}_{side}") for c in ("label", "tile", "low", "high"))) for side in "ab")
+def _links(groups: DataFrame, size: int, threshold: float, tile_rows: int) -> DataFrame:
+    """``node, links, root``: per pair of blocks, the linked rows of a vector and
+    one vector of its class; at most one row for each vector of the two blocks."""
+    axes = groups.sparkSession.sparkContext.broadcast(principal_axes(groups, size))
+    tiles = staged(_pack(groups, axes, tile_rows), "tiles")
+    order = Window.partitionBy("label").orderBy("low", "tile")
+    places = staged(tiles.select("label", "tile", "low", "high", F.floor((F.row_number().over(order) - 1) / BLOCK_TILES).alias("block")), "blocks")
+    blocks = places.groupBy("label", "block").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    blocks = staged(blocks, "block-places")
+    a, b = (blocks.select("label", *(F.col(c).alias(f"{c}_{side}") for c in ("block", "low", "high"))) for side in "ab")
     # Unit vectors with this cosine are at most so far apart, on any axis too.
     reach = float(np.sqrt(max(0.0, 2 - 2 * threshold))) + SLACK
-    pairs = (a.join(b, (F.col("label_a") == F.col("label_b")) & (F.col("tile_a") <= F.col("tile_b")))
-             .where((F.col("low_a") - F.col("high_b") <= reach) & (F.col("low_b") - F.col("high_a") <= reach))
-             .select("tile_a", "tile_b"))
-    for side in "ab":
-        content = tiles.select(*(F.col(c).alias(f"{c}_{side}") for c in ("tile", "nodes", "copies", "vectors")))
-        pairs = pairs.join(content, f"tile_{side}")
+    pairs = (a.join(b, "label").where("block_a <= block_b").where(F.col("low_b") - F.col("high_a") <= reach)
+             .where(F.col("low_a") - F.col("high_b") <= reach)
+             .select(F.xxhash64("label", "block_a", "block_b").alias("pair"), "label", F.explode(F.array_distinct(F.array("block_a", "block_b"))).alias("block")))
+    met = (pairs.join(places, ["label", "block"]).select("pair", "block", "low", "high", F.col("tile").alias("of"))
+           .join(tiles.select("tile", "nodes", "copies", "vectors"), F.col("of") == F.col("tile")))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pair, met = None, []
         for batch in batches:
             for row in range(batch.num_rows):
-                get = lambda name, kind: np.frombuffer(batch.column(name)[row].as_py(), kind)
-                nodes = [get(f"nodes_{s}", np.int64) for s in "ab"]
-                copies = [get(f"copies_{s}", np.int64) for s in "ab"]
-                u, v = (get(f"vectors_{s}", float).reshape(len(n), -1) for s, n in zip("ab", nodes))
-                i, j = compare_tiles(u @ axes.value, v @ axes.value, threshold)
-                near = np.einsum("ij,ij->i", u[i], v[j]) >= threshold if len(i) * 8 <= len(u) * len(v) \
-                    else (u @ v.T)[i, j] >= threshold
-                same = nodes[0][0] == nodes[1][0]
-                if same:
-                    near &= i < j
-                i, j = i[near], j[near] + (0 if same else len(u))
-                if not len(i):
-                    continue
-                node, size = (nodes[0], copies[0]) if same else (np.concatenate(nodes), np.concatenate(copies))
-                links = np.bincount(i, size[j], len(node)) + np.bincount(j, size[i], len(node))
-                root, linked = _roots(i, j, len(node)), links > 0
-                yield pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(links[linked].astype(np.int64)),
-                                                  pa.array(node[root[linked]])], ["node", "links", "root"])
-
-    return pairs.mapInArrow(compare, "node long, links long, root long")
+                of, block, low, high, nodes, copies, vectors = (c[row].as_py() for c in batch.columns)
+                if of != pair and met:
+                    yield _compare_blocks(met, threshold, reach)
+                    met = []
+                pair, nodes = of, np.frombuffer(nodes, np.int64)
+                vectors = np.frombuffer(vectors, float).reshape(len(nodes), -1)
+                met.append((block, low, high, nodes, np.frombuffer(copies, np.int64), vectors, vectors @ axes.value))
+        if met:
+            yield _compare_blocks(met, threshold, reach)
+
+    return (met.select("pair", "block", "low", "high", "nodes", "copies", "vectors").repartition("pair")
+            .sortWithinPartitions("pair", "block", "low").mapInArrow(compare, "node long, links long, root long"))
+
+
+def _compare_blocks(tiles: list[tuple], threshold: float, reach: float) -> pa.RecordBatch:
+    """The links of one block with another, or within one block if all tiles are of it."""
+    nodes, starts = np.concatenate([t[3] for t in tiles]), np.cumsum([0, *(len(t[3]) for t in tiles)])
+    links, tied = np.zeros(len(nodes), np.int64), []
+    one_block = tiles[0][0] == tiles[-1][0]
+    for x, (block_a, low_a, high_a, _, copies_a, u, rotated_u) in enumerate(tiles):
+        for y, (block_b, low_b, high_b, _, copies_b, v, rotated_v) in enumerate(tiles[x:], x):
+            if (block_a == block_b) != one_block or low_b - high_a > reach or low_a - high_b > reach:
+                continue
+            i, j = compare_tiles(rotated_u, rotated_v, threshold)
+            near = np.einsum("ij,ij->i", u[i], v[j]) >= threshold if len(i) * 8 <= len(u) * len(v) else (u @ v.T)[i, j] >= threshold
+            if x == y:
+                near &= i < j
+            i, j = i[near], j[near]
+            links[starts[x]:starts[x + 1]] += np.bincount(i, copies_b[j], len(u)).astype(np.int64)
+            links[starts[y]:starts[y + 1]] += np.bincount(j, copies_a[i], len(v)).astype(np.int64)
+            if len(i):
+                # Of very many links between two tiles only those that tie their classes are kept.
+                both = len(u) + len(v)
+                root = _roots(i, j + len(u), both)
+                place = np.concatenate([np.arange(len(u)) + starts[x], np.arange(len(v)) + starts[y]])
+                tied.append(np.stack([place, place[root]])[:, root != np.arange(both)])
+    ties = np.concatenate(tied, axis=1) if tied else np.zeros((2, 0), np.int64)
+    root, linked = _roots(*ties, len(nodes)), links > 0
+    return pa.RecordBatch.from_arrays([pa.array(nodes[linked]), pa.array(links[linked]), pa.array(nodes[root[linked]])],
+                                      ["node", "links", "root"])

@@ -335,3 +335,24 @@ def test_classes_nest_in_the_template(spark):
         pages.append(f"<p>Home</p>{box}<p>News</p><p>{first}</p><p>story {i}</p><p>{second}</p><p>Rules")
         want.append(f"{first}\nstory {i}\n{second}")
     assert page_texts(spark, pages) == want
+
+
+@pytest.mark.parametrize("tile_rows", [7, 1024])
+def test_near_vectors_equal_brute_force(spark, tile_rows):
+    r = np.random.default_rng(3)
+    centres = r.normal(size=(40, 12))
+    vectors = centres[r.integers(0, 40, 900)] + r.normal(size=(900, 12)) * 0.25
+    vectors[::50] = vectors[3]
+    labels = r.integers(0, 3, 900)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.93) & (labels[:, None] == labels[None, :]) & ~np.eye(900, dtype=bool)
+    smallest = np.arange(900)
+    for _ in range(900):
+        before = smallest.copy()
+        smallest = np.minimum(smallest, np.where(near, smallest[None, :], 900).min(axis=1))
+        if (before == smallest).all():
+            break
+    df = spark.createDataFrame([(i, v.tolist(), int(l)) for i, (v, l) in enumerate(zip(vectors, labels))],
+                               "vec_id long, embedding array<double>, label int")
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors(df, tile_rows=tile_rows).collect()}
+    assert near.sum() > 2000 and got == {i: (int(near[i].sum()), int(smallest[i])) for i in range(900)}
