@@ -16,10 +16,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from crashlens.llm.descent import minimise, sigmoid
 from crashlens.llm.labelled import labelled_sample
+from crashlens.llm.staging import staged
 from crashlens.llm.texts import letter_table, slices, word_hashes
 
 # Words that name groups of people, by kind; one is swapped for another of its kind.
@@ -37,7 +39,6 @@ IDENTITY_TERMS: tuple[tuple[str, ...], ...] = (
 
 
 PREFIX_BYTES = (5, 7, 9)
-BUCKETS = 1 << 22
 LEAST_SURPRISE = 5.0
 
 
@@ -70,6 +71,35 @@ class ToxicityModel:
         return sigmoid(self.intercept + np.bincount(text, self.weights[word], len(texts)))
 
 
+def _feature_sets(texts: pa.Array) -> list[np.ndarray]:
+    """The different features of each text."""
+    text, hashes = _features(texts)
+    order = np.argsort(text, kind="stable")
+    ends = np.searchsorted(text[order], np.arange(len(texts) + 1))
+    return [np.unique(hashes[order[a:b]]) for a, b in zip(ends[:-1], ends[1:])]
+
+
+def _telling_features(sample: DataFrame, base: float, most: int) -> np.ndarray:
+    """The features whose share of toxic texts lies furthest from ``base``, in deviations from chance.
+
+    Spark counts them; only those chosen reach the driver, however long the texts are.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                sets = _feature_sets(part.column("text"))
+                toxic = np.repeat(part.column("label").to_numpy() > 0, [len(s) for s in sets])
+                found, place = np.unique(np.concatenate(sets), return_inverse=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.bincount(place, minlength=len(found))),
+                                                  pa.array(np.bincount(place, toxic, len(found)))], ["feature", "n", "toxic"])
+
+    counted = sample.mapInArrow(count, "feature long, n long, toxic double").groupBy("feature").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
+    surprise = F.abs(F.col("toxic") - F.col("n") * base) / F.sqrt(F.col("n") * (base * (1 - base)) + 1)
+    rows = (counted.select("feature", surprise.alias("surprise")).where(F.col("surprise") >= LEAST_SURPRISE)
+            .orderBy(F.col("surprise").desc(), "feature").limit(most).collect())
+    return np.array([r["feature"] for r in rows], np.int64).view(np.uint64)
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: int = 10_000,
                  max_words: int = 1_000, fairness: float = 5.0,
                  identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
@@ -79,49 +109,24 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_r
     ``fairness`` weighs the squared change of the score when an identity term
     is swapped.  Without labelled rows the model scores every text 0.5.
     """
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sample = staged(labelled_sample(docs, labels, label, max_rows, doc_id, text), "labelled")
+    total, toxic = sample.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
+    base = min(max(toxic / total if total else 0.5, 1e-6), 1 - 1e-6)
+    identity = [_term_features(kind) for kind in identity_terms]
+    words = np.unique(np.concatenate([_telling_features(sample, base, max_words), *(kind.ravel() for kind in identity)]))
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                text, hashes = _features(part.column("text"))
-                order = np.argsort(text, kind="stable")
-                ends = np.searchsorted(text[order], np.arange(part.num_rows + 1))
-                sets = [np.unique(hashes[order[a:b]]).tobytes() for a, b in zip(ends[:-1], ends[1:])]
-                yield pa.RecordBatch.from_arrays([pa.array(sets, pa.binary()), part.column("label")], ["words", "label"])
-
-    rows = (labelled_sample(docs, labels, label, max_rows, doc_id, text)
-            .mapInArrow(features, "words binary, label int").collect())
-    identity = [_term_features(kind) for kind in identity_terms]
-    sets = [np.frombuffer(r["words"], np.uint64) for r in rows]
-    y = np.array([r["label"] > 0 for r in rows], float)
-    base = np.clip(y.mean() if len(y) else 0.5, 1e-6, 1 - 1e-6)
-
-    def surprise(n: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-        """How far the share of toxic texts lies from chance, in deviations."""
-        return np.abs(toxic - n * base) / np.sqrt(n * base * (1 - base) + 1)
-
-    # Most features are rare: counts per bucket of hashes rule them out cheaply.
-    identity_hashes = np.concatenate([kind.ravel() for kind in identity] or [np.zeros(0, np.uint64)])
-    counts = np.zeros((2, BUCKETS))
-    for s, toxic in zip(sets, y):
-        np.add.at(counts, (slice(None), (s & np.uint64(BUCKETS - 1)).astype(np.int64)), np.array([[1.0], [toxic]]))
-    likely = surprise(*counts) >= LEAST_SURPRISE
-    likely[(identity_hashes & np.uint64(BUCKETS - 1)).astype(np.int64)] = True
-    sets = [s[likely[(s & np.uint64(BUCKETS - 1)).astype(np.int64)]] for s in sets]
-
-    # The features whose share of toxic texts differs from the others' the most.
-    found, word_of = np.unique(np.concatenate([*sets, identity_hashes]), return_inverse=True)
-    text_of = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    word_of = word_of[:len(text_of)]
-    strength = surprise(np.bincount(word_of, minlength=len(found)), np.bincount(word_of, y[text_of], len(found)))
-    keep = np.zeros(len(found), bool)
-    keep[np.argsort(-strength, kind="stable")[:max_words]] = True
-    keep &= strength >= LEAST_SURPRISE
-    keep[np.searchsorted(found, identity_hashes)] = True
-    words, new_id = found[keep], np.cumsum(keep) - 1
-    if not len(rows):
+                found = [np.flatnonzero(np.isin(words, s)).astype(np.int32).tobytes() for s in _feature_sets(part.column("text"))]
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), part.column("label")], ["words", "label"])
+
+    rows = sample.mapInArrow(known, "words binary, label int").collect()
+    if not rows:
         return ToxicityModel(words, np.zeros(len(words)), 0.0)
-    used = keep[word_of]
-    r, c = text_of[used], new_id[word_of[used]]
+    y = np.array([r["label"] > 0 for r in rows], float)
+    sets = [np.frombuffer(r["words"], np.int32) for r in rows]
+    r, c = np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.concatenate(sets)
 
     # Each text with an identity term, and the words of its swapped sentence.
     swaps = []

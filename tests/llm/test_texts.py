@@ -356,3 +356,11 @@ def test_near_vectors_equal_brute_force(spark, tile_rows):
                                "vec_id long, embedding array<double>, label int")
     got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors(df, tile_rows=tile_rows).collect()}
     assert near.sum() > 2000 and got == {i: (int(near[i].sum()), int(smallest[i])) for i in range(900)}
+
+
+def test_toxicity_is_told_on_held_out_documents(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    scored = queries.document_toxicity(spark, folder)
+    assert scored.columns == ["doc_id", "held_out", "score", "predicted"]
+    rows = scored.where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").select("predicted", "toxic").collect()
+    assert len(rows) > 30 and sum(r["predicted"] == r["toxic"] for r in rows) >= 0.95 * len(rows)
