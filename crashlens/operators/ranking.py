@@ -33,11 +33,6 @@ def frequency(df: DataFrame, keys: str | Sequence[str], name: str = "count") ->
     return df.groupBy(*_keys(keys)).agg(F.count(F.lit(1)).alias(name))
 
 
-def ranked(df: DataFrame, measure: str, keys: str | Sequence[str]) -> DataFrame:
-    """The whole ranking in its total order (a global sort)."""
-    return df.orderBy(*rank_order(measure, keys))
-
-
 def top_k(df: DataFrame, k: int, measure: str, keys: str | Sequence[str]) -> DataFrame:
     """The first ``k`` rows of the ranking."""
     return df.orderBy(*rank_order(measure, keys)).limit(k)
