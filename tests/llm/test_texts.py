@@ -270,6 +270,16 @@ def test_every_copy_of_a_passage_counts_all_others(spark):
     assert got == {i: (30, 89, 19, 0) for i in range(20)} | {i: (0, 69, 2, 20) for i in range(20, 23)}
 
 
+def test_every_place_of_a_passage_in_a_text_is_found(spark):
+    """The passage stands twice in one text, and pieces of it before it in the other."""
+    passage = words(60, 72)
+    pieces = [w for k in range(0, 60, 12) for w in passage[k:k + 12] + words(20, 300 + k)]
+    texts = [" ".join(words(30, 73) + passage + words(80, 74) + passage + words(30, 75)), " ".join(pieces + passage + words(30, 76)),
+             " ".join(passage + words(90, 77))]
+    got = {tuple(r) for r in repeated_passages(frame(spark, texts)).collect()}
+    assert got == {(0, 30, 89, 2, 0), (0, 170, 229, 2, 0), (1, 160, 219, 2, 0), (2, 0, 59, 2, 0)}
+
+
 def test_near_passages_around_one_widespread_phrase_are_found(spark):
     phrase, texts = words(20, 80), []
     for i in range(150):
