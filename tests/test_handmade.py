@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from crashlens.plans import explore, quality, questions, reports
+from crashlens.plans import explore, profiling, quality, questions, reports
 from tests.conftest import as_bag
 from tests.rows import tables
 
@@ -163,3 +163,45 @@ def test_rows_of_crashes_without_units_are_counted_per_table(spark):
                charges=[{"CRASH_ID": 3}], damages=[{"CRASH_ID": 1}], restrictions=[{"CRASH_ID": 2}])
     assert as_bag(quality.orphan_crash_refs(t).collect()) == [
         ("charges", 3, 1), ("primary_person", 2, 2), ("restrictions", 2, 1)]
+
+
+def test_states_ranked_by_offences_differ_from_those_ranked_by_vehicles(spark):
+    """ZZ has one vehicle, so it is 26th by vehicles; its three charges put it first by offences."""
+    units = [{"CRASH_ID": i, "VEH_LIC_STATE_ID": f"S{i:02}", "VEH_MAKE_ID": "FORD", "VEH_COLOR_ID": "RED"} for i in range(25)] * 2
+    units.append({"CRASH_ID": 99, "VEH_LIC_STATE_ID": "ZZ", "VEH_MAKE_ID": "KIA", "VEH_COLOR_ID": "RED"})
+    persons = [{"CRASH_ID": c, "DRVR_LIC_TYPE_ID": "DRIVER LICENSE"} for c in (*range(25), 99)]
+    charges = [{"CRASH_ID": c, "CHARGE": "SPEEDING"} for c in (*range(24), 99, 99, 99)]
+    t = tables(spark, units=units, primary_person=persons, charges=charges)
+    assert as_bag(reports.speeding_top_makes(t).collect()) == [("FORD", 48)]
+    assert as_bag(explore.speeding_top_makes_by_offence_states(t).collect()) == [("FORD", 48), ("KIA", 3)]
+
+
+def test_column_domains_list_null_once(spark):
+    t = tables(spark, units=[{"VEH_COLOR_ID": "RED", "VEH_BODY_STYL_ID": s} for s in ("VAN", None, None)],
+               primary_person=[{"DRVR_ZIP": "78701"}] * 2)
+    assert as_bag(explore.column_domains(t).collect()) == as_bag([
+        ("VEH_COLOR_ID", "RED"), ("VEH_BODY_STYL_ID", "VAN"), ("VEH_BODY_STYL_ID", None),
+        ("CONTRIB_FACTR_P1_ID", None), ("VEH_DMAG_SCL_2_ID", None), ("DRVR_ZIP", "78701")])
+
+
+def test_null_profile_counts_only_whole_sentinels(spark):
+    t = tables(spark, damages=[{"CRASH_ID": 1, "DAMAGED_PROPERTY": p} for p in ("NA", "UNKNOWN", "NATIONAL SIGN", "", None)])
+    found = quality.column_null_profile(t).where("table_name = 'damages'").collect()
+    assert as_bag(found) == [("damages", "CRASH_ID", 5, 0, 0), ("damages", "DAMAGED_PROPERTY", 5, 1, 2)]
+
+
+def test_licence_labels_count_each_unit_once(spark):
+    def rows(column, *values):
+        return [{"CRASH_ID": c, "UNIT_NBR": n, column: v} for c, n, v in values]
+    t = tables(spark, endorsements=rows("DRVR_LIC_ENDORS_ID", (1, 1, "NONE"), (1, 1, "NONE"), (1, 2, "NONE"), (2, 1, None)),
+               restrictions=rows("DRVR_LIC_RESTRIC_ID", (1, 1, "NONE")),
+               units=rows("VEH_HNR_FL", (1, 1, "Y"), (1, 1, "Y"), (1, 2, "N")),
+               charges=rows("CHARGE", (1, 1, "SPEEDING"), (1, 1, "SPEEDING"), (1, 2, "NO LICENCE"), (2, 1, "UNSAFE SPEED")))
+    assert as_bag(questions.licence_label_profile(t).collect()) == as_bag([
+        ("endorsement", "NONE", 2, 1, 1), ("endorsement", None, 1, 0, 1), ("restriction", "NONE", 1, 1, 1)])
+
+
+def test_value_counts_keep_null(spark):
+    t = tables(spark, units=[{"VEH_MAKE_ID": m} for m in ("FORD", "FORD", None)], primary_person=[{"PRSN_GNDR_ID": "MALE"}])
+    found = profiling.column_value_counts(t).where("column_name in ('VEH_MAKE_ID', 'PRSN_GNDR_ID')").collect()
+    assert as_bag(found) == as_bag([("VEH_MAKE_ID", "FORD", 2), ("VEH_MAKE_ID", None, 1), ("PRSN_GNDR_ID", "MALE", 1)])
