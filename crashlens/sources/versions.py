@@ -13,8 +13,8 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from crashlens.operators.skew import rows_without_keys
 from crashlens.sources.sink import newest_complete
 
 
@@ -47,6 +47,5 @@ def replace_by_key(spark: SparkSession, path: str, arriving: DataFrame, key: str
     if sorted(stored.dtypes) != sorted(arriving.dtypes):
         differing = set(stored.dtypes) ^ set(arriving.dtypes)
         raise ValueError(f"arriving rows differ from the table in {', '.join(sorted({c for c, _ in differing}))}")
-    keys = arriving.select(F.col(key).alias("_arriving")).distinct()
-    kept = stored.join(keys, stored[key].eqNullSafe(keys["_arriving"]), "left_anti")
+    kept = rows_without_keys(stored, arriving.select(key).distinct(), key)
     write_version(kept.unionByName(arriving), path)

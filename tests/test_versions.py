@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from crashlens.operators.skew import rows_without_keys
 from crashlens.sources.sink import newest_complete
 from crashlens.sources.versions import read_table, replace_by_key, write_version
 from tests.conftest import as_bag
@@ -48,3 +49,12 @@ def test_a_stopped_run_leaves_the_old_table(spark, scratch):
 def test_a_table_must_exist_before_it_is_changed(spark, scratch):
     with pytest.raises(FileNotFoundError):
         replace_by_key(spark, scratch, _rows(spark, (1, "a")), "k")
+
+
+@pytest.mark.parametrize("rows_per_salt", [2, 1_000_000])
+def test_rows_of_large_keys_are_left_out_too(spark, rows_per_salt):
+    rows = _rows(spark, *[(k, str(i)) for i in range(9) for k in (1, 2, None)], (3, "a"), (4, "b"))
+    keys = spark.createDataFrame([(1,), (3,), (None,)], "k long")
+    left = rows_without_keys(rows, keys, "k", rows_per_salt)
+    assert left.columns == ["k", "v"]
+    assert as_bag(left.collect()) == as_bag([*[(2, str(i)) for i in range(9)], (4, "b")])
