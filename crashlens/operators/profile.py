@@ -98,11 +98,28 @@ def heavy_hitters(df: DataFrame, column: str, share: float = 0.01) -> DataFrame:
                   .select(column, F.col("_n").cast("double").alias("approx_count")))
 
 
+def with_text_digest(df: DataFrame, keep: Sequence[str] = (), name: str = "_texts") -> DataFrame:
+    """``df`` with one SHA-256 digest in place of its text columns, those in ``keep`` excepted.
+
+    Two rows are equal (NULL equal to NULL) exactly when their digests and other
+    columns are, so comparing whole rows moves 32 bytes instead of all texts.
+    Each text is preceded by its length, so that no two rows run together to the same bytes.
+    """
+    texts = [f.name for f in df.schema if isinstance(f.dataType, T.StringType) and f.name not in keep]
+    if not texts:
+        return df
+    parts = [F.coalesce(F.concat(F.octet_length(f"`{c}`").cast("string"), F.lit(":"), F.col(f"`{c}`")), F.lit("-"))
+             for c in texts]
+    return df.select(*[F.col(f"`{c}`") for c in df.columns if c not in texts],
+                     F.unhex(F.sha2(F.concat(*parts), 256)).alias(name))
+
+
 def duplicate_summary(df: DataFrame, table_name: str) -> DataFrame:
     """``table_name, rows, distinct_rows, repeated_rows`` in one aggregation
-    pass: rows are grouped on every column (NULL equal to NULL), then the
-    groups and their sizes are summed."""
-    groups = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_m"))
+    pass: rows are grouped on every column (NULL equal to NULL, texts by their
+    digest), then the groups and their sizes are summed."""
+    narrow = with_text_digest(df)
+    groups = narrow.groupBy(*[F.col(f"`{c}`") for c in narrow.columns]).agg(F.count(F.lit(1)).alias("_m"))
     return groups.agg(
         F.lit(table_name).alias("table_name"),
         F.coalesce(F.sum("_m"), F.lit(0)).cast("bigint").alias("rows"),
