@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from crashlens import schema
 from crashlens.operators.expand import replicate_rows
-from crashlens.operators.profile import duplicate_summary, null_profile
+from crashlens.operators.profile import duplicate_summary, null_profile, with_text_digest
 from crashlens.operators.skew import collapse_copies
 from crashlens.session import checkpoint_dir
 from crashlens.sources.sink import read_report, write_report
@@ -46,15 +46,10 @@ def amended_unit_records(t: CrashTables) -> DataFrame:
     """Units (crash and unit number) stored in two or more distinct versions.
 
     ``versions`` counts distinct rows of the unit, ``rows`` all of its rows.
-    Only units with two or more rows can qualify, so whole rows are compared
-    among those alone.
+    Rows are compared by their numbers and a digest of their texts, so the
+    texts themselves are not shuffled.
     """
-    repeated = (t.units.groupBy("CRASH_ID", "UNIT_NBR").agg(F.count(F.lit(1)).alias("_n"))
-                .where("_n > 1"))
-    repeated = repeated.withColumnsRenamed({"CRASH_ID": "_crash", "UNIT_NBR": "_unit"})
-    u = t.units.join(repeated, F.col("CRASH_ID").eqNullSafe(F.col("_crash"))
-                     & F.col("UNIT_NBR").eqNullSafe(F.col("_unit")), "left_semi")
-    versions = u.groupBy(*[F.col(f"`{c}`") for c in u.columns]).agg(F.count(F.lit(1)).alias("_m"))
+    versions = collapse_copies(with_text_digest(t.units), "_m")
     return (versions.groupBy("CRASH_ID", "UNIT_NBR")
                     .agg(F.count(F.lit(1)).alias("versions"), F.sum("_m").cast("bigint").alias("rows"))
                     .where(F.col("versions") >= 2))

@@ -158,6 +158,12 @@ def test_amended_units_include_those_without_a_number(spark):
     assert as_bag(quality.amended_unit_records(t).collect()) == [(1, 1, 2, 3), (2, None, 2, 2)]
 
 
+def test_amended_units_shuffle_no_texts(spark):
+    units = [{"CRASH_ID": 1, "UNIT_NBR": 1, "VIN": v} for v in ("A", "A", "B")]
+    plan = quality.amended_unit_records(tables(spark, units=units))._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange" in line and "VIN" in line]
+
+
 def test_rows_of_crashes_without_units_are_counted_per_table(spark):
     t = tables(spark, units=[{"CRASH_ID": 1}], primary_person=[{"CRASH_ID": c} for c in (1, 2, 2)],
                charges=[{"CRASH_ID": 3}], damages=[{"CRASH_ID": 1}], restrictions=[{"CRASH_ID": 2}])
