@@ -18,6 +18,7 @@ from crashlens.session import checkpoint_dir
 from crashlens.sources.tables import CrashTables
 
 CATCH_ALL_CRASH = 9_999_999
+ROWS_PER_TASK = 100_000  # whole rows that a task compares in memory
 CLEAN, CATCH_ALL, UNLINKED = "clean", "catch_all", "unlinked"
 _SPACE_RUN = r"[ \t\n\x0B\f\r]+"
 _LOWER, _UPPER = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -37,23 +38,31 @@ def split_tables(t: CrashTables, folder: str, catch_all: int = CATCH_ALL_CRASH)
     its three parts appear together or not at all; read them with
     :func:`read_part`.  ``folder`` must not hold the tables yet.
 
+    Whole rows are shuffled once: dealt by crash, they meet the known crashes and
+    their own copies in the same task.  Units, many of which can belong to the
+    catch-all crash, are dealt by all their columns.
+
     Returns ``table_name, rows, repeated_rows, catch_all_rows, unlinked_rows, clean_rows``.
     """
     known = t.units.select(F.col("CRASH_ID").alias("_known")).distinct()
     counts = []
     for name in schema.TABLES:
-        rows = t.table(name).distinct()
+        n_rows = t.table(name).count()
+        tasks = max(1, -(-n_rows // ROWS_PER_TASK))
         linked = F.lit(True)
-        if name != schema.UNITS:
-            rows = rows.join(known, F.col("CRASH_ID") == F.col("_known"), "left")
+        if name == schema.UNITS:
+            rows = t.table(name).repartition(tasks, *t.table(name).columns)
+        else:
+            rows = t.table(name).repartition(tasks, "CRASH_ID").join(
+                known.repartition(tasks, "_known"), F.col("CRASH_ID") == F.col("_known"), "left")
             linked = F.col("_known").isNotNull()
+        rows = rows.distinct()
         place = (F.when(F.col("CRASH_ID") == catch_all, CATCH_ALL).when(linked, CLEAN).otherwise(UNLINKED))
         path = f"{folder.rstrip('/')}/{name}"
         rows.withColumn("place", place).drop("_known").write.partitionBy("place").parquet(path)
         places = _read_places(t.spark, path, t.table(name).schema).groupBy().agg(
             *(F.count_if(F.col("place") == p).alias(f"{p}_rows") for p in (CATCH_ALL, UNLINKED, CLEAN)))
-        source = t.table(name).agg(F.count(F.lit(1)).alias("rows"))
-        n = places.withColumn("rows", source.scalar())
+        n = places.withColumn("rows", F.lit(n_rows).cast("bigint"))
         counts.append(n.select(F.lit(name).alias("table_name"), "rows",
                                (F.col("rows") - F.col("catch_all_rows") - F.col("unlinked_rows") - F.col("clean_rows"))
                                .alias("repeated_rows"), "catch_all_rows", "unlinked_rows", "clean_rows"))

@@ -36,6 +36,14 @@ def test_each_row_goes_to_one_place_and_clean_tables_stay(spark, scratch):
     assert all(r["rows"] == r["clean_rows"] for r in again) and len(again) == 6
 
 
+def test_the_work_is_spread_by_the_number_of_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 3)
+    t = tables(spark, units=[{"CRASH_ID": i} for i in range(40)] * 2, charges=[{"CRASH_ID": i} for i in range(20, 60)] * 2)
+    got = {r["table_name"]: tuple(r)[1:] for r in cleaning.split_tables(t, scratch).collect()}
+    assert got["units"] == (80, 40, 0, 0, 40) and got["charges"] == (80, 40, 0, 20, 20)
+    assert all(len(spark.read.parquet(f"{scratch}/{name}").inputFiles()) > 8 for name in ("units", "charges"))
+
+
 def test_rows_of_no_known_crash_are_set_aside(spark, scratch):
     t = tables(spark, units=[{"CRASH_ID": 1}, {"CRASH_ID": 1}, {"CRASH_ID": 9_999_999}],
                damages=[{"CRASH_ID": 1}, {"CRASH_ID": 2}, {"CRASH_ID": 2}, {"CRASH_ID": None}, {"CRASH_ID": 9_999_999}])
