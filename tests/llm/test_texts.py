@@ -17,7 +17,7 @@ from crashlens.llm.decontaminate import covering_masks, drop_contaminated, find_
 from crashlens.llm.line_dedup import dedup_lines
 from crashlens.llm.main_text import extract_main_text, page_blocks
 from crashlens.llm.near_vectors import near_vectors
-from crashlens.llm.passages import repeated_passages
+from crashlens.llm.passages import packed, repeated_passages, shorter_first, unpacked
 from crashlens.llm.quality import fit_quality, grade_documents
 from crashlens.llm.source_mix import choose_draws, count_sizes, mix_sources, plan_mix, size_class, source_targets, with_copies
 from crashlens.llm.texts import word_hashes
@@ -270,6 +270,22 @@ def test_every_copy_of_a_passage_counts_all_others(spark):
     assert got == {i: (30, 89, 19, 0) for i in range(20)} | {i: (0, 69, 2, 20) for i in range(20, 23)}
 
 
+def test_windows_are_packed_without_loss_of_reach():
+    key = np.array([0, 1 << 14, (1 << 64) - 1, 1 << 63], np.uint64)
+    before, after = np.array([0, 46, 127, 1], np.int8), np.array([127, 0, 127, 46], np.int8)
+    window = packed(key, before, after)
+    assert window.nbytes == 8 * len(key)
+    got = unpacked(window)
+    assert got[0].tolist() == (key.view(np.int64) >> 14).tolist()
+    assert (got[1].tolist(), got[2].tolist()) == (before.tolist(), after.tolist())
+
+
+def test_the_shorter_text_of_a_pair_comes_first(spark):
+    texts = spark.createDataFrame([(1, bytes(40)), (2, bytes(10)), (3, bytes(40))], "node long, words binary")
+    pairs = spark.createDataFrame([(1, 2), (2, 3), (1, 3)], "a long, b long")
+    assert sorted(map(tuple, shorter_first(pairs, texts).collect())) == [(1, 3), (2, 1), (2, 3)]
+
+
 def test_every_place_of_a_passage_in_a_text_is_found(spark):
     """The passage stands twice in one text, and pieces of it before it in the other."""
     passage = words(60, 72)
