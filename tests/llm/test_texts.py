@@ -308,6 +308,17 @@ def test_near_passages_around_one_widespread_phrase_are_found(spark):
     assert len({r["doc_id"] for r in got}) >= 0.97 * 300
 
 
+def test_no_exact_passage_is_lost_among_texts_that_share_most_of_it(spark):
+    """Each pair shares 50 words, 36 of which stand in all texts."""
+    phrase, texts = words(36, 81), []
+    for i in range(400):
+        own = words(14, 50_000 + i)
+        shared = own + phrase if i % 2 else phrase + own
+        texts += [" ".join(words(30, 60_000 + 2 * i + k) + shared + words(30, 70_000 + 2 * i + k)) for k in (0, 1)]
+    got = {(r["doc_id"], r["first_id"], r["n_documents"]) for r in repeated_passages(frame(spark, texts)).collect()}
+    assert got == {(i, i & ~1, 1) for i in range(800)}
+
+
 def test_lines_of_white_space_are_blank(spark):
     header = "a\r\n\t\r\nb\r\n\r\nc\r\n\u3000\r\n"
     got = {r["doc_id"]: r["text"] for r in dedup_lines(frame(spark, [header + "one", header + "two"])).collect()}
